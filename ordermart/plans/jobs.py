@@ -506,3 +506,35 @@ def refresh_star_schema(spark: SparkSession, root: str) -> DataFrame:
     base = new_folder(spark, "warehouse")
     wh.load_operational(spark, read_processed(spark, run), f"{base}/operational", enforce_constraints=False)
     return wh.refresh_star_schema(spark, f"{base}/operational", f"{base}/star")
+
+
+def incremental_load_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """The operational orders after loading every landing day in date order into a new state."""
+    from ordermart.plans.incremental import incremental_load_by_delivery as load
+
+    return load(spark, read_landing(spark, root), new_folder(spark, "incremental"))
+
+
+def run_end_to_end(spark: SparkSession, root: str) -> DataFrame:
+    """The whole chain with its default choices: raw to processed only, no load, no publication."""
+    from ordermart.plans.end_to_end import run_end_to_end as run
+
+    return run(spark, root, new_folder(spark, "processed"))
+
+
+def raw_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the landing tables' files unchanged under a new archive prefix; the manifest of keys."""
+    from ordermart.sinks.archive import archive_files
+
+    target = new_folder(spark, "archive")
+    name = root.rstrip("/").rsplit("/", 1)[-1]
+    return archive_files(spark, root, f"{target}/raw/{name}", "raw_*.parquet", prefix=f"raw/{name}")
+
+
+def processed_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a processed run folder (valid tables, quarantine, report) under a processed prefix."""
+    from ordermart.sinks.archive import archive_files
+
+    run = _processed_run(spark, root)
+    target = new_folder(spark, "publish")
+    return archive_files(spark, run, f"{target}/processed", "*", prefix="processed")

@@ -60,7 +60,12 @@ def process_bundle(bundle: Mapping[str, DataFrame], batch_col: str | None = None
     Raises ContractError before any row is read when required columns are missing.
     """
     complete = enforce_column_contract(bundle)
-    cleaned: LazyMap[DataFrame] = LazyMap({name: (lambda n=name: clean_bundle({n: complete[n]})[n]) for name in complete})
+
+    def clean(name: str) -> DataFrame:
+        df = clean_bundle({name: complete[name]})[name]
+        return df.withColumn(batch_col, F.to_date("landed_at")) if batch_col else df
+
+    cleaned: LazyMap[DataFrame] = LazyMap({name: (lambda n=name: clean(n)) for name in complete})
     prepared = prepare_datasets(cleaned) if batch_col is None else prepare_batches(cleaned, batch_col)
     dropped = drop_incomplete_points(cleaned["geolocation"]) if "geolocation" in complete else None
     return ProcessedRun(cleaned, prepared, dropped, validate_bundle(prepared, batch_col, held_keys))
