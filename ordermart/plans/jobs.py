@@ -538,3 +538,24 @@ def processed_publish(spark: SparkSession, root: str) -> DataFrame:
     run = _processed_run(spark, root)
     target = new_folder(spark, "publish")
     return archive_files(spark, run, f"{target}/processed", "*", prefix="processed")
+
+
+def stream_order_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Latest cleaned state of every order, kept by a restartable stream over raw_orders."""
+    from ordermart.streaming.jobs import stream_order_latest_state as run
+
+    return run(spark, root, new_folder(spark, "stream_order_latest_state"))
+
+
+def stream_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: rows and row-level quality failures, kept by a restartable stream."""
+    from ordermart.streaming.jobs import stream_quality_monitor as run
+
+    return run(spark, root, new_folder(spark, "stream_quality_monitor"))
+
+
+def stream_landing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing date: late and unreadable order rows, kept by a restartable stream."""
+    from ordermart.streaming.jobs import stream_landing_lag as run
+
+    return run(spark, root, new_folder(spark, "stream_landing_lag"))
