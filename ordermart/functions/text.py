@@ -36,7 +36,8 @@ def normalize_text(c: Column | str) -> Column:
     """Null tokens become null; leading and trailing Unicode white space is removed.
 
     Case and inner characters are kept, so a field of only white space becomes
-    ''.  Idempotent: normalising twice equals normalising once.
+    ''.  Normalising twice equals normalising once, except for fields that
+    trim to a null token (' NA ', '  '), which a second pass turns into null.
     """
     c = _col(c).cast("string")
     return F.when(~c.isin(*NULL_TOKENS), F.btrim(c, F.lit(WHITESPACE)))
