@@ -471,7 +471,8 @@ def quarantine_sink(spark: SparkSession, root: str) -> DataFrame:
     columns = ["source_file", "source_line", *DATASETS["orders"].columns, "failed_rules"]
     if exists(spark, path):
         return spark.read.parquet(path).select(*columns)
-    return process_bundle(read_landing(spark, root)).validated.invalid("orders").limit(0).select(*columns)
+    schema = process_bundle(read_landing(spark, root)).validated.invalid("orders").select(*columns).schema
+    return spark.createDataFrame([], schema)
 
 
 def report_json_sink(spark: SparkSession, root: str) -> DataFrame:
