@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import decontamination, language_id, packing, secret_scan, simhash, tokens
+from ordermart.llm import (
+    decontamination,
+    language_id,
+    license_scan,
+    packing,
+    secret_scan,
+    simhash,
+    tokens,
+    toxicity,
+    vector_search,
+)
 from ordermart.llm.tables import id_bucket
 
 
@@ -58,3 +68,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit_on(docs, id_bucket("doc_id", 4) != 2)
     labelled = language_id.identify(spark, docs.select("doc_id", "text"), model)
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses named by every document, with the places of the exact phrases."""
+    return license_scan.license_labels(spark, _table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the ids is held out from learning."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.fit_on(docs, labels, id_bucket("doc_id", 5) != 0)
+    held_out = F.coalesce(id_bucket("doc_id", 5) == 0, F.lit(False))
+    return toxicity.score_texts(spark, docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors closest to every fiftieth one, by the inner product of their components in 256ths."""
+    scaled = F.transform("embedding", lambda x: F.floor(F.lit(256) * x.cast("double")).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    return vector_search.top_k(spark, vectors, F.col("vec_id") % 50 == 0, k=5)
