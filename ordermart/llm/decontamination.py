@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.tables import map_texts
+
 SEED_WORDS = 3
 #: Of so many neighbouring n-grams of an item, the rarest is a seed.
 SEED_WINDOW = 3
@@ -35,7 +37,7 @@ MATCH, MISMATCH, GAP = 1, -1, -1
 
 _WORD = re.compile(r"\w+")
 _CELLS_AT_ONCE = 2_000_000
-_WORDS_AT_ONCE = 1_000_000
+_WORDS_AT_ONCE = 500_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -245,7 +247,7 @@ def find_test_items(
     schema = "doc_id long, item_id long, score double, first_word long, last_word long"
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     found = [
-        rows.mapInPandas(search(spark.sparkContext.broadcast(build_index(items))), schema)
+        map_texts(rows, search(spark.sparkContext.broadcast(build_index(items))), schema)
         for items in _blocks(benchmark, block_chars)
     ]
     return reduce(DataFrame.unionByName, found)

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.tables import map_texts
+
 #: Label of texts in which no language can be seen.
 UNKNOWN = "und"
 
@@ -31,8 +33,8 @@ DOCUMENTS_PER_LANGUAGE = 250
 _WORD = re.compile(r"[^\W\d_]+")
 _FEATURES = 1 << 17
 _SEGMENT = 64
-_WORDS_AT_ONCE = 400_000
-_KNOWN_WORDS = 400_000
+_WORDS_AT_ONCE = 100_000
+_KNOWN_WORDS = 200_000
 
 
 @dataclass
@@ -258,7 +260,7 @@ def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> Data
                 best[places], score[places] = held.argmax(axis=1), held.max(axis=1)
             yield batch.assign(lang_pred=names[best], score=score.clip(0, 1))
 
-    return kept.mapInPandas(label, schema)
+    return map_texts(kept, label, schema)
 
 
 def training_rows(docs: DataFrame, allowed, per_language: int = DOCUMENTS_PER_LANGUAGE) -> DataFrame:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.tables import written
+from ordermart.llm.tables import map_texts, written
 from ordermart.llm.tokens import id_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -58,7 +58,7 @@ def token_pieces(
                 out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
                 yield out.assign(doc_id=out["doc_id"].astype("Int64"))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECES)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, PIECES)
 
 
 def fullest_combination(counts: dict[int, int], capacity: int) -> dict[int, int]:

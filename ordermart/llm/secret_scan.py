@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.tables import map_texts
+
 #: Kinds of findings, in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -155,7 +157,7 @@ def scan(spark: SparkSession, docs: DataFrame, model: RandomnessModel) -> DataFr
             named = [[dict(zip(("kind", "start", "end", "value"), f)) for f in found] for found in secrets]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "secrets": named})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, f"doc_id long, secrets {_FOUND}")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, f"doc_id long, secrets {_FOUND}")
 
 
 def _listed(secrets) -> F.Column:
@@ -196,7 +198,7 @@ def redacted(spark: SparkSession, docs: DataFrame, model: RandomnessModel) -> Da
         for batch in batches:
             yield batch.assign(text=[redact(text, shared.value) for text in batch["text"]])
 
-    masked = docs.mapInPandas(run, docs.schema)
+    masked = map_texts(docs, run, docs.schema)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)

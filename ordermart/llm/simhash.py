@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import connected_components
-from ordermart.llm.tables import written
+from ordermart.llm.tables import map_texts, written
 
 #: Fingerprints that one BK-tree holds at most, about.
 TREE_SIZE = 4096
@@ -73,7 +73,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             marks = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": marks.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(compute, "doc_id long, fingerprint long")
+    return map_texts(
+        docs.select(F.col("doc_id").cast("long"), "text"), compute, "doc_id long, fingerprint long"
+    )
 
 
 class BkTree:

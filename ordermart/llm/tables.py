@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ordermart.session import new_folder
 
+#: Bytes of rows that a Python worker gets at once, about.
+BATCH_BYTES = 4_000_000
+
 
 def written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write df into a new folder of the shared checkpoint root and read it back.
@@ -19,6 +22,19 @@ def written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_texts(df: DataFrame, function, schema) -> DataFrame:
+    """df.mapInPandas() for rows with texts of any length.
+
+    Spark hands rows to Python in batches of many thousands; with texts those
+    can fill a worker's memory.  This lowers the session's limit of bytes per
+    batch to BATCH_BYTES, if it is higher.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(conf.get(key).rstrip("b")) > BATCH_BYTES:
+        conf.set(key, f"{BATCH_BYTES}b")
+    return df.mapInPandas(function, schema)
+
+
 def id_bucket(column: str, modulus: int):
     """crc32 of the id written as text, modulo modulus: a stable split into training and held-out rows."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % F.lit(modulus)

@@ -24,8 +24,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.tables import map_texts
+
 #: Chunks that a task remembers before it starts anew.
-KNOWN_CHUNKS = 400_000
+KNOWN_CHUNKS = 200_000
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
@@ -175,7 +177,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_path: str, limi
     sized = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text"
     )
-    counted = sized.mapInPandas(run, "doc_id long, n_bytes long, n_tokens long")
+    counted = map_texts(sized, run, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.tables import written
+from ordermart.llm.tables import map_texts, written
 
 #: Columns of the messages table that format_chats() reads.
 MESSAGES = (
@@ -189,7 +189,8 @@ def format_chats(spark: SparkSession, messages: DataFrame, tools: dict[str, dict
         F.col("text").alias("content"), F.lit("").alias("problems"),
     )
     everything = message_rows.unionByName(call_rows).unionByName(result_rows).select(*columns)
-    return everything.mapInPandas(
+    return map_texts(
+        everything,
         _records(tools),
         "conv_id long, turn long, nth int, depth int, step int, kind string, problems string, record string",
     )

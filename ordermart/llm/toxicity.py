@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.tables import map_texts
+
 #: Labelled documents of each class that the stems and the final weights are learned from, at most.
 DOCUMENTS_PER_CLASS = 3000
 
@@ -54,7 +56,7 @@ WORDS = {
 
 _TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 _STEM_LENGTHS = range(4, 11)
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -243,5 +245,5 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: ToxicityModel) -> D
             scores = np.array([shared.value.score(text) for text in batch["text"]], float)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
 
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, score double")
+    scored = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
