@@ -26,9 +26,17 @@ def coerce_timestamp(c: Column | str) -> Column:
     return F.when(t.rlike(ISO_TIMESTAMP), t.try_cast("timestamp_ntz"))
 
 
+def _micros_of_day(c: Column) -> Column:
+    """Microseconds since midnight by the clock."""
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds.cast("long") * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Exact microseconds from start to end as a long; negative when end is earlier."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    start, end = _col(start), _col(end)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * MICROS_PER_DAY + _micros_of_day(end) - _micros_of_day(start)
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

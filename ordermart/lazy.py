@@ -41,6 +41,8 @@ class LazyMap(Mapping[str, V], Generic[V]):
     def __len__(self) -> int:
         return len(self._factories)
 
-    def built(self) -> dict[str, V]:
-        """The values built so far."""
-        return dict(self._values)
+    def transform(self, change: Callable[[str, V], V]) -> None:
+        """Pass every value not built yet through change when it is built."""
+        for name, factory in list(self._factories.items()):
+            if name not in self._values:
+                self._factories[name] = lambda n=name, f=factory: change(n, f())

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.sinks.working import written
+
 ZIP = "geolocation_zip_code_prefix"
 LAT = "geolocation_lat"
 LNG = "geolocation_lng"
@@ -68,6 +70,8 @@ def exact_median(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    # Each use of a range partitioning samples its limits anew, so ranks and values must come from one copy.
+    indexed = written(indexed, "ranked")
     blocks = indexed.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")
     )

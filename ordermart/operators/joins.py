@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and null-safe key joins."""
+"""Join helpers: null-safe key joins and membership flags."""
 
 from __future__ import annotations
 
@@ -8,22 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The lookup with a broadcast hint when it has at most max_rows rows, else unchanged.
-
-    The size is measured, not assumed: one counting job over the lookup.
-    Beyond the bound the join falls back to Spark's own choice (a shuffled
-    sort-merge join, re-planned by adaptive execution).
-    """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     """Equality of each (left column, right column) pair where null equals null.
 

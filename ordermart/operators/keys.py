@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.sinks.working import written
+
 
 def number_in_order(df: DataFrame, order_col: str, key_col: str, start: int, partitions: int | None = None) -> DataFrame:
     """Adds key_col = start + 1, start + 2, ... following the order of order_col (unique values).
@@ -23,6 +25,8 @@ def number_in_order(df: DataFrame, order_col: str, key_col: str, start: int, par
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    # Each use of a range partitioning samples its limits anew, so counts and rows must come from one copy.
+    ordered = written(ordered, "numbered")
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     offsets = sizes.withColumn(
         "_offset",

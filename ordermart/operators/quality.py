@@ -373,15 +373,3 @@ def report_document(validated: ValidatedBundle, counts: DataFrame) -> DataFrame:
         ).alias("report")
     )
 
-
-def empty_verdicts(spark: SparkSession) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("dataset", T.StringType()),
-            T.StructField("source_file", T.StringType()),
-            T.StructField("source_line", T.LongType()),
-            T.StructField("valid", T.BooleanType()),
-            T.StructField("failed_rules", T.ArrayType(T.StringType())),
-        ]
-    )
-    return spark.createDataFrame([], schema)

@@ -116,15 +116,3 @@ def fact_rows(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFrame
         "freight_value",
     )
 
-
-def refresh_star(operational: Mapping[str, DataFrame], previous: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Builds or refreshes the five dimensions and the fact from the operational tables."""
-    previous = previous or {}
-    star: dict[str, DataFrame] = {}
-    for spec in DIMENSIONS:
-        star[spec.table] = refresh_dimension(operational[spec.source], previous.get(spec.table), spec)
-    star["dim_date"] = refresh_dim_date(operational["orders"], previous.get("dim_date"))
-    rows = fact_rows(operational, star)
-    prior = previous.get("fact_order_item")
-    star["fact_order_item"] = rows if prior is None else upsert_by_key(prior, rows, list(FACT_KEY))
-    return star

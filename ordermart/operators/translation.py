@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import broadcast_if_small
-
 
 def usable_translations(translation: DataFrame) -> DataFrame:
     """Translation rows usable as a lookup: name neither null nor '', and not repeated.
@@ -34,6 +32,6 @@ def translate_categories(products: DataFrame, translation: DataFrame | None) ->
     base = products.drop("product_category_name_english")
     if translation is None:
         return base.withColumn("product_category_name_english", F.lit(None).cast("string"))
-    lookup = broadcast_if_small(usable_translations(translation))
+    lookup = usable_translations(translation)
     joined = base.join(lookup, base["product_category_name"] == lookup["_lookup_name"], "left")
     return joined.withColumnRenamed("_english", "product_category_name_english").drop("_lookup_name")

@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from ordermart.plans.processing import raw_to_processed
 from ordermart.plans.warehouse import load_operational, refresh_star_schema
 from ordermart.sinks.archive import archive_files
+from ordermart.sinks.processed import mark_complete
 from ordermart.sources.landing import bundle_row_counts, read_landing
 from ordermart.sources.processed import read_processed
+from ordermart.specs import DATASETS
 
 log = logging.getLogger(__name__)
 
 
+def publish_run(spark: SparkSession, run_folder: str, target: str) -> DataFrame:
+    """Copy a processed run to target, its completion marker last; the manifest of the copied files."""
+    manifest = archive_files(spark, run_folder, target, "*", prefix="processed")
+    mark_complete(spark, target)
+    return manifest
+
+
 def run_end_to_end(
     spark: SparkSession,
     landing_root: str,
@@ -24,7 +33,6 @@ def run_end_to_end(
     publish_root: str | None = None,
     load: bool = False,
     publish: bool = False,
-    landing_pattern: str = "*.csv",
 ) -> DataFrame:
     """Run the whole chain once.
 
@@ -49,8 +57,9 @@ def run_end_to_end(
         if publish_root is None:
             raise ValueError("publish needs a publish_root")
         name = landing_root.rstrip("/").rsplit("/", 1)[-1]
-        archive_files(spark, landing_root, f"{publish_root}/raw/{name}", landing_pattern, prefix=f"raw/{name}")
-        archive_files(spark, run_folder, f"{publish_root}/processed", "*", prefix="processed")
+        tables = [f"{DATASETS[dataset].landing_table}.parquet" for dataset in bundle]
+        archive_files(spark, landing_root, f"{publish_root}/raw/{name}", prefix=f"raw/{name}", tables=tables)
+        publish_run(spark, run_folder, f"{publish_root}/processed")
     return report.agg(
         F.when(F.bool_or(F.col("invalid_rows") > 0), F.lit("WARNING")).otherwise(F.lit("PASS")).alias("overall_status"),
         F.count_if(F.col("status") == "FAIL").alias("datasets_fail"),

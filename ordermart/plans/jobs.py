@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import coerce_integer, coerce_numeric, coerce_timestamp, normalize_text
@@ -135,8 +135,13 @@ def drop_incomplete_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curate_geolocation(spark: SparkSession, root: str) -> DataFrame:
-    """One row per zip prefix with exact median coordinates and first city and state."""
-    return geolocation.curate_geolocation(_cleaned(spark, root, "geolocation")).drop("points")
+    """One row per zip prefix with exact median coordinates and first city and state.
+
+    The points set aside are written beside it, under curated/<run>/dropped_points.parquet.
+    """
+    points = _cleaned(spark, root, "geolocation")
+    geolocation.drop_incomplete_points(points).write.parquet(f"{new_folder(spark, 'curated')}/dropped_points.parquet")
+    return geolocation.curate_geolocation(points).drop("points")
 
 
 def approx_curate_geolocation(spark: SparkSession, root: str) -> DataFrame:
@@ -171,9 +176,20 @@ def _counts(spark: SparkSession, root: str) -> tuple[quality.ValidatedBundle, Da
     return validated, quality.dataset_counts(validated)
 
 
+def _row_local_count(spark: SparkSession, root: str, output: str, rules: dict[str, Column]) -> DataFrame:
+    """Failing rows per dataset for rules that look at one cleaned row at a time."""
+    counts = [
+        _cleaned(spark, root, name).agg(F.count_if(rule).alias(output)).select(F.lit(name).alias("dataset"), output)
+        for name, rule in rules.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _rule_count(spark: SparkSession, root: str, rule: str, output: str, datasets=None) -> DataFrame:
     validated, counts = _counts(spark, root)
     present = [n for n in (datasets or validated.names()) if n in validated.names() and rule in validated.rules[n]]
+    if not present:
+        return spark.createDataFrame([], f"dataset string, {output} long")
     return counts.where(F.col("dataset").isin(present)).select("dataset", F.col(rule).alias(output))
 
 
@@ -189,7 +205,11 @@ def dq_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_negative_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Item and payment rows with a negative or missing amount."""
-    return _rule_count(spark, root, quality.NEGATIVE_AMOUNTS, "negative_amounts")
+    rules = {
+        "order_items": quality.negative_or_missing(["price", "freight_value"]),
+        "payments": quality.negative_or_missing(["payment_value"]),
+    }
+    return _row_local_count(spark, root, "negative_amounts", rules)
 
 
 def dq_referential_cascade(spark: SparkSession, root: str) -> DataFrame:
@@ -203,12 +223,14 @@ def _single(spark: SparkSession, root: str, dataset: str, rule: str) -> DataFram
 
 def dq_invalid_dates(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose purchase timestamp is missing or unparseable."""
-    return _single(spark, root, "orders", quality.INVALID_DATES)
+    rules = {"orders": F.col("order_purchase_timestamp").isNull()}
+    return _row_local_count(spark, root, quality.INVALID_DATES, rules).drop("dataset")
 
 
 def dq_review_scores(spark: SparkSession, root: str) -> DataFrame:
     """Reviews whose score is missing or outside 1 to 5."""
-    return _single(spark, root, "reviews", quality.INVALID_REVIEW_SCORES)
+    rules = {"reviews": quality.score_out_of_range("review_score")}
+    return _row_local_count(spark, root, quality.INVALID_REVIEW_SCORES, rules).drop("dataset")
 
 
 def dq_coordinates(spark: SparkSession, root: str) -> DataFrame:
@@ -516,11 +538,13 @@ def incremental_load_by_delivery(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, read_landing(spark, root), new_folder(spark, "incremental"))
 
 
-def run_end_to_end(spark: SparkSession, root: str) -> DataFrame:
-    """The whole chain with its default choices: raw to processed only, no load, no publication."""
+def run_end_to_end(spark: SparkSession, root: str, load: bool = False, publish: bool = False) -> DataFrame:
+    """The whole chain: raw to processed, then on request the load into a new warehouse and the publication."""
     from ordermart.plans.end_to_end import run_end_to_end as run
 
-    return run(spark, root, new_folder(spark, "processed"))
+    return run(
+        spark, root, new_folder(spark, "processed"), new_folder(spark, "warehouse"), new_folder(spark, "publish"), load, publish
+    )
 
 
 def raw_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -529,16 +553,15 @@ def raw_archive(spark: SparkSession, root: str) -> DataFrame:
 
     target = new_folder(spark, "archive")
     name = root.rstrip("/").rsplit("/", 1)[-1]
-    return archive_files(spark, root, f"{target}/raw/{name}", "raw_*.parquet", prefix=f"raw/{name}")
+    tables = [f"{DATASETS[dataset].landing_table}.parquet" for dataset in read_landing(spark, root)]
+    return archive_files(spark, root, f"{target}/raw/{name}", prefix=f"raw/{name}", tables=tables)
 
 
 def processed_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish a processed run folder (valid tables, quarantine, report) under a processed prefix."""
-    from ordermart.sinks.archive import archive_files
+    from ordermart.plans.end_to_end import publish_run
 
-    run = _processed_run(spark, root)
-    target = new_folder(spark, "publish")
-    return archive_files(spark, run, f"{target}/processed", "*", prefix="processed")
+    return publish_run(spark, _processed_run(spark, root), f"{new_folder(spark, 'publish')}/processed")
 
 
 def stream_order_latest_state(spark: SparkSession, root: str) -> DataFrame:

@@ -41,8 +41,9 @@ class ProcessedRun:
 def prepare_datasets(cleaned: Mapping[str, DataFrame]) -> LazyMap[DataFrame]:
     """The tables validation sees: geolocation curated per zip, products translated, orders enriched.
 
-    order_total sums every received item row, before validation.  Each
-    table's plan is built on first use.
+    Each table's plan is built on first use.  Order totals are no rule's
+    concern and are added when the processed orders are read (see
+    processed_columns).
     """
     prepared: LazyMap[DataFrame] = LazyMap({name: (lambda n=name: cleaned[n]) for name in cleaned})
     if "geolocation" in cleaned:
@@ -50,7 +51,7 @@ def prepare_datasets(cleaned: Mapping[str, DataFrame]) -> LazyMap[DataFrame]:
     prepared.define(
         "products", lambda: translate_categories(cleaned["products"], cleaned.get("category_translation"))
     )
-    prepared.define("orders", lambda: delivery_days(order_totals(cleaned["orders"], cleaned["order_items"])))
+    prepared.define("orders", lambda: delivery_days(cleaned["orders"]))
     return prepared
 
 
@@ -115,8 +116,15 @@ def prepare_batches(cleaned: Mapping[str, DataFrame], batch_col: str) -> dict[st
 
 
 def processed_columns(run: ProcessedRun, name: str) -> DataFrame:
-    """The valid rows of a dataset as written to the processed layer (no delivery columns)."""
-    return run.validated.valid(name).drop("source_file", "source_line", "landed_at")
+    """The valid rows of a dataset as written to the processed layer (no delivery columns).
+
+    Orders get their total, the sum over every received item row, before validation.
+    """
+    rows = run.validated.valid(name).drop("source_file", "source_line", "landed_at")
+    if name != "orders" or "order_total" in rows.columns:
+        return rows
+    columns = [*(c for c in rows.columns if c != "delivery_days"), "order_total", "delivery_days"]
+    return order_totals(rows, run.cleaned["order_items"]).select(columns)
 
 
 def raw_to_processed(spark: SparkSession, bundle: Mapping[str, DataFrame], run_folder: str) -> DataFrame:

@@ -20,12 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.lazy import LazyMap
 from ordermart.operators.audit import constraint_gate
 from ordermart.operators.conform import LOAD_ORDER, OPERATIONAL_SCHEMAS, PRIMARY_KEYS, conform_table, source_dataset
 from ordermart.operators.merge import upsert_by_key
-from ordermart.operators.star import STAR_TABLES, refresh_star
+from ordermart.operators.star import (
+    DIMENSIONS,
+    FACT_KEY,
+    STAR_TABLES,
+    fact_rows,
+    refresh_dim_date,
+    refresh_dimension,
+)
 from ordermart.plans.processing import ProcessedRun, process_bundle
 from ordermart.sinks.versions import PendingVersion, read_committed
+from ordermart.sinks.working import written
 from ordermart.sources.landing import read_landing
 
 log = logging.getLogger(__name__)
@@ -76,20 +85,34 @@ def merge_operational(
 @dataclass
 class Warehouse:
     run: ProcessedRun
-    operational: dict[str, DataFrame]
-    star: dict[str, DataFrame]
+    operational: Mapping[str, DataFrame]
+    star: Mapping[str, DataFrame]
 
 
 def build_warehouse(spark: SparkSession, landing_root: str) -> Warehouse:
-    """Lazy plans of the warehouse built from the valid rows of one run over the whole input.
+    """The warehouse built from the valid rows of one run over the whole input, table by table as they are read.
 
-    The operational state starts empty, so merging equals taking the
-    conformed valid rows; the constraint gate is not applied.
+    Every validated dataset is written once, when something first asks for
+    it, and everything after it reads that copy: the tables that refer to it,
+    the dimensions, the fact and the reports.  The operational state starts
+    empty, so merging equals taking the conformed valid rows; the constraint
+    gate is not applied.
     """
     run = process_bundle(read_landing(spark, landing_root))
-    valid = {name: run.validated.valid(name) for name in run.validated.names()}
-    operational = merge_operational(spark, {}, conformed_batch(valid))
-    return Warehouse(run, operational, refresh_star(operational))
+    validated = run.validated
+    validated.flagged.transform(lambda name, df: written(df, f"validated-{name}"))
+
+    def table(name: str) -> DataFrame:
+        source = source_dataset(name)
+        return conform_table(name, validated.valid(source)) if source in validated.flagged else empty_table(spark, name)
+
+    operational = LazyMap({name: (lambda n=name: table(n)) for name in LOAD_ORDER})
+    star: LazyMap[DataFrame] = LazyMap()
+    for spec in DIMENSIONS:
+        star.define(spec.table, lambda s=spec: refresh_dimension(operational[s.source], None, s))
+    star.define("dim_date", lambda: refresh_dim_date(operational["orders"], None))
+    star.define("fact_order_item", lambda: written(fact_rows(operational, star), "fact"))
+    return Warehouse(run, operational, star)
 
 
 def load_operational(
@@ -115,15 +138,15 @@ def load_operational(
     previous = read_committed(spark, operational_root)
     merged = merge_operational(spark, previous, batch)
     pending = PendingVersion(spark, operational_root)
-    written = {}
+    state = {}
     for table in LOAD_ORDER:
         if table in batch or table not in pending.tables:
-            written[table] = pending.write(table, merged[table])
+            state[table] = pending.write(table, merged[table])
         else:
-            written[table] = spark.read.parquet(pending.tables[table])
+            state[table] = spark.read.parquet(pending.tables[table])
     incoming = {source_dataset(t): valid[source_dataset(t)] for t in batch}
     violations = [
-        (r["table_name"], r["constraint_name"], r["violations"]) for r in constraint_gate(written, incoming).collect()
+        (r["table_name"], r["constraint_name"], r["violations"]) for r in constraint_gate(state, incoming).collect()
     ]
     if violations and enforce_constraints:
         for table, constraint, count in violations:
@@ -144,20 +167,20 @@ def refresh_star_schema(spark: SparkSession, operational_root: str, star_root: s
     operational = read_committed(spark, operational_root)
     if not operational:
         operational = {t: empty_table(spark, t) for t in LOAD_ORDER}
-    previous = read_committed(spark, star_root) or None
-    star = refresh_star(operational, previous)
+    previous = read_committed(spark, star_root)
     pending = PendingVersion(spark, star_root)
     # Dimensions first: the fact is built from the written dimensions.
-    written = {name: pending.write(name, star[name]) for name in STAR_TABLES if name != "fact_order_item"}
-    from ordermart.operators.star import fact_rows
-
-    fact = fact_rows(operational, written)
-    prior = (previous or {}).get("fact_order_item")
-    if prior is not None:
-        fact = upsert_by_key(prior, fact, ["order_id", "order_item_id"])
-    written["fact_order_item"] = pending.write("fact_order_item", fact)
+    tables = {
+        spec.table: pending.write(spec.table, refresh_dimension(operational[spec.source], previous.get(spec.table), spec))
+        for spec in DIMENSIONS
+    }
+    tables["dim_date"] = pending.write("dim_date", refresh_dim_date(operational["orders"], previous.get("dim_date")))
+    fact = fact_rows(operational, tables)
+    if "fact_order_item" in previous:
+        fact = upsert_by_key(previous["fact_order_item"], fact, list(FACT_KEY))
+    tables["fact_order_item"] = pending.write("fact_order_item", fact)
     pending.commit()
-    counts = [written[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name in STAR_TABLES]
+    counts = [tables[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name in STAR_TABLES]
     result = counts[0]
     for frame in counts[1:]:
         result = result.unionByName(frame)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -74,22 +74,24 @@ def archive_files(
     target: str,
     pattern: str = "*.csv",
     prefix: str = "",
+    tables: Sequence[str] | None = None,
 ) -> DataFrame:
     """Copy every file under `source` matching `pattern` (case ignored) to `target`, recursively.
 
+    With tables, all files of these files or folders of `source` are copied
+    instead, whatever their names.
+
     Returns the manifest: key (prefix plus the path relative to source),
     bytes and sha256, one row per file.  A missing source folder is an
     error.
     """
     source_uri = _uri(source)
     target_uri = _uri(target)
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", _case_free(pattern))
-        .load(source_uri)
-        .select("path", "length")
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if tables is None:
+        files = files.option("pathGlobFilter", _case_free(pattern))
+    paths = [source_uri] if tables is None else [f"{source_uri.rstrip('/')}/{name}" for name in tables]
+    listing = files.load(paths).select("path", "length")
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = listing.repartition(parts, "path")
     manifest = spread.select("path").mapInPandas(

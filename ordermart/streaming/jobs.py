@@ -21,16 +21,15 @@ from ordermart.specs import DATASETS, DELIVERY_ORDER
 from ordermart.streaming.sinks import merge_into_table, read_table
 
 
-def read_landing_stream(spark: SparkSession, root: str, dataset: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing table of a dataset as a file stream (schema taken from the table)."""
-    name = f"{DATASETS[dataset].landing_table}*.parquet"
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{DATASETS[dataset].landing_table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", name)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(root)
-    )
+def read_landing_stream(spark: SparkSession, root: str, dataset: str, files_per_trigger: int = 1000) -> DataFrame:
+    """The landing table of a dataset as a file stream (schema taken from the table).
+
+    The table may be one file or a folder of any files.
+    """
+    path = f"{root.rstrip('/')}/{DATASETS[dataset].landing_table}"
+    schema = spark.read.parquet(f"{path}.parquet").schema
+    # As a pattern, which matches this name only: a file stream takes no plain path to a single file.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(f"{path}.{{parquet}}")
 
 
 def run_available(stream: DataFrame, key: list[str], table_root: str, checkpoint: str) -> None:
