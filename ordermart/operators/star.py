@@ -72,14 +72,14 @@ def refresh_dim_date(orders: DataFrame, previous: DataFrame | None) -> DataFrame
     return rows if previous is None else upsert_by_key(previous, rows, ["date_key"])
 
 
-def fact_rows(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Item-grain fact rows resolved against the dimensions.
+def sale_lines(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the fact before the optional lookups of seller and locations.
+
+    Reports that use neither read these, and need no curated locations.
 
     Orders are first joined to their customer at order grain (the smaller
-    side); items then join that on order_id.  Product, date, seller and
-    location lookups join on their natural keys; seller and location keys
-    may be null.  Adaptive execution broadcasts the small dimensions and
-    splits the hot seller's and hot product's partitions.
+    side); items then join that on order_id, and their product and date on
+    the natural keys.
     """
     orders = operational["orders"].select(
         "order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("_purchase_date")
@@ -92,7 +92,16 @@ def fact_rows(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFrame
     fact = items.join(order_side, "order_id", "inner")
     fact = fact.join(dims["dim_product"].select("product_id", "product_key"), "product_id", "inner")
     dates = dims["dim_date"].select(F.col("date_value").alias("_purchase_date"), "date_key")
-    fact = fact.join(dates, "_purchase_date", "inner")
+    return fact.join(dates, "_purchase_date", "inner")
+
+
+def fact_rows(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Item-grain fact rows resolved against the dimensions; seller and location keys may be null.
+
+    Adaptive execution broadcasts the small dimensions and splits the hot
+    seller's and hot product's partitions.
+    """
+    fact = sale_lines(operational, dims)
     sellers = dims["dim_seller"].select("seller_id", "seller_key", "seller_zip_code_prefix")
     fact = fact.join(sellers, "seller_id", "left")
     locations = dims["dim_location"].select("zip_code_prefix", "location_key")

@@ -328,27 +328,27 @@ fact_order_item = _star_table("fact_order_item")
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     w = _warehouse(spark, root)
-    return reports.monthly_revenue(w.operational["orders"], w.star["fact_order_item"])
+    return reports.monthly_revenue(w.operational["orders"], w.star["sale_lines"])
 
 
 def approx_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
     w = _warehouse(spark, root)
-    return reports.approx_monthly_orders(w.operational["orders"], w.star["fact_order_item"])
+    return reports.approx_monthly_orders(w.operational["orders"], w.star["sale_lines"])
 
 
 def daily_average_ticket(spark: SparkSession, root: str) -> DataFrame:
     w = _warehouse(spark, root)
-    return reports.daily_average_ticket(w.operational["orders"], w.star["fact_order_item"], w.star["dim_date"])
+    return reports.daily_average_ticket(w.operational["orders"], w.star["sale_lines"], w.star["dim_date"])
 
 
 def payments_vs_revenue(spark: SparkSession, root: str) -> DataFrame:
     w = _warehouse(spark, root)
-    return reports.payments_vs_revenue(w.star["fact_order_item"], w.operational["payments"])
+    return reports.payments_vs_revenue(w.star["sale_lines"], w.operational["payments"])
 
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     w = _warehouse(spark, root)
-    return reports.category_revenue(w.star["fact_order_item"], w.star["dim_product"])
+    return reports.category_revenue(w.star["sale_lines"], w.star["dim_product"])
 
 
 def status_distribution(spark: SparkSession, root: str) -> DataFrame:

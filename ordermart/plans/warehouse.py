@@ -31,6 +31,7 @@ from ordermart.operators.star import (
     fact_rows,
     refresh_dim_date,
     refresh_dimension,
+    sale_lines,
 )
 from ordermart.plans.processing import ProcessedRun, process_bundle
 from ordermart.sinks.versions import PendingVersion, read_committed
@@ -111,6 +112,7 @@ def build_warehouse(spark: SparkSession, landing_root: str) -> Warehouse:
     for spec in DIMENSIONS:
         star.define(spec.table, lambda s=spec: refresh_dimension(operational[s.source], None, s))
     star.define("dim_date", lambda: refresh_dim_date(operational["orders"], None))
+    star.define("sale_lines", lambda: sale_lines(operational, star))
     star.define("fact_order_item", lambda: written(fact_rows(operational, star), "fact"))
     return Warehouse(run, operational, star)
 
