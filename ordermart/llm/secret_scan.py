@@ -9,7 +9,6 @@ log-likelihood ratio is reported as random.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass

@@ -29,7 +29,8 @@ from ordermart.llm.tables import map_texts
 #: Chunks that a task remembers before it starts anew.
 KNOWN_CHUNKS = 200_000
 
-_SPACE = r"\t-\r \x85\xa0  -     　"
+#: White space as Unicode has it, for use inside a character class.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: The split pattern of byte-level BPE vocabularies.
 _PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
