@@ -18,7 +18,6 @@ from ordermart.operators.audit import constraint_gate as audit_constraints
 from ordermart.operators.audit import reconcile_revenue as reconcile
 from ordermart.operators.cleaning import ORDER_TIMESTAMPS, without_landing_time
 from ordermart.operators.conform import conform_table
-from ordermart.operators.keys import assign_surrogate_keys
 from ordermart.operators.merge import latest_per_key
 from ordermart.operators.merge import upsert_by_key as merge_by_key
 from ordermart.operators.star import DIMENSIONS, refresh_dimension
