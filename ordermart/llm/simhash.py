@@ -9,9 +9,9 @@ fingerprints agree in two whole blocks at least.  Each pair of blocks with
 its value is a shard, and every link lies inside a shard.  A shard's
 fingerprints form a BK-tree, whose children are keyed by their integer
 Hamming distance to the parent; a search follows only the edges within r of
-its own distance.  A shard with many members is split into several trees,
-and its members visit the trees of the others too, so no task grows with the
-largest shard and no link is lost.
+its own distance.  A shard with many members is split into several trees, and
+the members of each tree visit every other tree as a group of their own.  So
+no group holds more than two trees' members, and no link is lost.
 
 Only links that join what a tree has not joined yet are returned (a spanning
 forest), never all pairs of a group; components are found from them.
@@ -111,12 +111,14 @@ class BkTree:
 
 
 def _forest(marks: np.ndarray, members: int, radius: int) -> list[tuple[int, int]]:
-    """Links joining all of marks that are connected through one of the first members marks."""
+    """Links joining the first members marks with the visitors after them or, without visitors, with each other."""
     if len(marks) == 2:
         return [(1, 0)] if int(marks[0] ^ marks[1]).bit_count() <= radius else []
     label = np.arange(len(marks))
+    asking = label[members:].copy() if members < len(marks) else label.copy()
     links = []
-    for node, near in BkTree(marks[:members]).matches(marks, radius):
+    for node, found in BkTree(marks[:members]).matches(marks[asking], radius):
+        near = asking[found]
         joined = np.unique(label[near])
         if len(joined) > 1 or joined[0] != label[node]:
             joined = np.union1d(joined, label[node : node + 1])
@@ -158,9 +160,10 @@ def similar_links(marks: DataFrame, radius: int, tree_size: int = TREE_SIZE) ->
     )
     rows = rows.join(large, ["pair", "value"], "left").withColumn("trees", F.coalesce("trees", F.lit(1)))
     home = F.pmod(F.xxhash64("fingerprint"), F.col("trees")).cast("int")
-    rows = rows.withColumn("home", home).withColumn("tree", F.explode(F.sequence(F.lit(0), F.col("home"))))
+    rows = rows.withColumn("home", home).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
+    rows = rows.withColumn("tree", F.least("home", "other")).withColumn("visitors", F.greatest("home", "other"))
     grouped = (
-        rows.groupBy("pair", "value", "tree")
+        rows.groupBy("pair", "value", "tree", "visitors")
         .agg(
             F.collect_list(F.struct("fingerprint", "node", (F.col("home") != F.col("tree")).alias("visits"))).alias("r"),
         )
