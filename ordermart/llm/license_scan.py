@@ -106,7 +106,7 @@ def license_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .groupBy(*text, "template", "diagonal")
         .agg(
             *[F.first(c).alias(c) for c in ("n_words", "label", "exact", "windows")],
-            F.count(F.lit(1)).alias("votes"),
+            F.size(F.collect_set("at")).alias("votes"),  # a repeated row votes once
             F.min("at").alias("first_word"),
             (F.max("at") + WINDOW - 1).alias("last_word"),
         )
