@@ -37,6 +37,7 @@ DIMENSIONS: tuple[DimensionSpec, ...] = (
 STAR_TABLES = ("dim_customer", "dim_product", "dim_seller", "dim_location", "dim_date", "fact_order_item")
 
 FACT_KEY = ("order_id", "order_item_id")
+PAYMENT_KEY = ("order_id", "payment_sequential")
 
 
 def refresh_dimension(source: DataFrame, previous: DataFrame | None, spec: DimensionSpec) -> DataFrame:
@@ -125,3 +126,20 @@ def fact_rows(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFrame
         "freight_value",
     )
 
+
+def payment_rows(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Payment-grain fact rows: every payment whose order, customer and purchase date resolve.
+
+    It shares the customer and date dimensions with the item-grain fact, so
+    payments are analysed by both without multiplying item revenue.
+    """
+    dates = dims["dim_date"].select(F.col("date_value").alias("_purchase_date"), "date_key")
+    orders = (
+        operational["orders"]
+        .select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("_purchase_date"))
+        .join(dims["dim_customer"].select("customer_id", "customer_key"), "customer_id")
+        .join(dates, "_purchase_date")
+    )
+    return operational["payments"].join(orders, "order_id").select(
+        "order_id", "payment_sequential", "customer_key", "date_key", "payment_type", "payment_installments", "payment_value"
+    )

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import coerce_integer, coerce_numeric, coerce_timestamp, normalize_text
-from ordermart.operators import cleaning, geolocation, quality, reports
+from ordermart.operators import analysis, cleaning, geolocation, quality, reports
 from ordermart.operators.audit import constraint_gate as audit_constraints
 from ordermart.operators.audit import reconcile_revenue as reconcile
 from ordermart.operators.cleaning import ORDER_TIMESTAMPS, without_landing_time
+from ordermart.operators.compare import compare_tables
 from ordermart.operators.conform import conform_table
+from ordermart.operators.history import state_history
 from ordermart.operators.merge import latest_per_key
 from ordermart.operators.merge import upsert_by_key as merge_by_key
 from ordermart.operators.star import DIMENSIONS, refresh_dimension
@@ -25,6 +27,8 @@ from ordermart.operators.translation import translate_categories as translate
 from ordermart.plans import warehouse as wh
 from ordermart.plans.processing import process_bundle, raw_to_processed as write_run
 from ordermart.session import new_folder
+from ordermart.sinks.processed import table_path
+from ordermart.sinks.working import written
 from ordermart.sources.landing import bundle_row_counts, read_landing
 from ordermart.sources.landing import column_contract as contract_gaps
 from ordermart.sources.processed import processed_scan as scan_processed
@@ -323,6 +327,7 @@ dim_seller = _star_table("dim_seller")
 dim_location = _star_table("dim_location")
 dim_date = _star_table("dim_date")
 fact_order_item = _star_table("fact_order_item")
+fact_payment = _star_table("fact_payment")
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -396,6 +401,29 @@ def customer_location_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_location_revenue(w.star["fact_order_item"], w.star["dim_location"])
 
 
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers by month of first purchase, and how many came back in each later month."""
+    w = _warehouse(spark, root)
+    return analysis.customer_cohorts(w.operational["orders"], w.operational["customers"], w.star["sale_lines"])
+
+
+def payments_vs_revenue_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Item revenue against amount paid, per payment type."""
+    w = _warehouse(spark, root)
+    return analysis.payments_vs_revenue_by_type(w.star["sale_lines"], w.operational["payments"])
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return analysis.products_bought_together(written(_warehouse(spark, root).star["sale_lines"].select("order_id", "product_id"), "bought"))
+
+
+def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Freight, distance and delivery time between the seller's and the customer's state."""
+    w = _warehouse(spark, root)
+    return analysis.shipping_lanes(w.star["fact_order_item"], w.star["dim_location"], w.operational["orders"])
+
+
 def reconcile_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Item count and revenue of the operational items against the fact."""
     w = _warehouse(spark, root)
@@ -428,6 +456,33 @@ def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
     return merge_by_key(_orders_latest(spark, root, True), _orders_latest(spark, root, False), ["order_id"])
 
 
+def order_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each order has had, with the landing times between which it held."""
+    return state_history(_cleaned(spark, root, "orders"), "order_id")
+
+
+#: Landing time that separates the older from the newer run in compare_runs.
+COMPARED_FROM = "2023-07-01"
+
+
+def compare_runs(spark: SparkSession, root: str, landed_before: str = COMPARED_FROM) -> DataFrame:
+    """Processed rows added, removed, changed and unchanged between a run over what landed before a date and one over all."""
+    bundle = read_landing(spark, root)
+    early = {name: df.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz")) for name, df in bundle.items()}
+    old, new = new_folder(spark, "processed"), new_folder(spark, "processed")
+    write_run(spark, early, old)
+    write_run(spark, bundle, new)
+    return reduce(
+        DataFrame.unionByName,
+        [
+            compare_tables(
+                spark.read.parquet(table_path(old, name)), spark.read.parquet(table_path(new, name)), DATASETS[name].key
+            ).select(F.lit(name).alias("dataset"), "*")
+            for name in bundle
+        ],
+    )
+
+
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Customer keys after a first load (rows landed before the cutoff) and after a second load (all rows)."""
     spec = next(d for d in DIMENSIONS if d.table == "dim_customer")

@@ -281,6 +281,41 @@ FROM (SELECT cu.customer_state, cu.customer_unique_id, count(*) AS n
       GROUP BY 1, 2)
 GROUP BY customer_state ORDER BY buyers DESC, customer_state NULLS LAST"""
     ),
+    "customer_cohorts": _with(
+        """SELECT cohort_month, datediff('month', cohort_month, m) AS months_since,
+       max(count(DISTINCT person)) FILTER (WHERE m = cohort_month) OVER (PARTITION BY cohort_month) AS cohort_size,
+       count(DISTINCT person) AS buyers, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS revenue
+FROM (SELECT cu.customer_unique_id AS person, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS m,
+             min(CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE)) OVER (PARTITION BY cu.customer_unique_id) AS cohort_month,
+             (SELECT sum(fa.revenue) FROM fa WHERE fa.order_id = o.order_id) AS revenue
+      FROM o JOIN cu ON cu.customer_id = o.customer_id WHERE cu.customer_unique_id <> '')
+GROUP BY cohort_month, m"""
+    ),
+    "payments_vs_revenue_by_type": _with(
+        """SELECT payment_type, count(*) AS orders, CAST(sum(revenue) AS DECIMAL(38,2)) AS item_revenue,
+       CAST(sum(paid) AS DECIMAL(38,2)) AS paid_value
+FROM (SELECT order_id, payment_type, sum(paid) AS paid FROM pa GROUP BY ALL)
+JOIN (SELECT order_id, sum(revenue) AS revenue FROM fa GROUP BY ALL) USING (order_id)
+GROUP BY payment_type"""
+    ),
+    "products_bought_together": _with(
+        """SELECT a.product_id AS product_a, b.product_id AS product_b, count(DISTINCT a.order_id) AS orders,
+       count(DISTINCT a.order_id) * (SELECT count(DISTINCT order_id) FROM fa)::DOUBLE
+       / ((SELECT count(DISTINCT order_id) FROM fa x WHERE x.product_id = a.product_id)
+          * (SELECT count(DISTINCT order_id) FROM fa x WHERE x.product_id = b.product_id)) AS lift
+FROM fa a JOIN fa b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id"""
+    ),
+    "order_state_history": _with(
+        f"""SELECT order_id, row_number() OVER w AS state_number, customer_id, order_status, {", ".join(_ORDER_TS)},
+       landed_at AS valid_from, lead(landed_at) OVER w AS valid_to
+FROM (SELECT *, row(customer_id, order_status, {", ".join(_ORDER_TS)}) AS state,
+             lag(row(customer_id, order_status, {", ".join(_ORDER_TS)})) OVER w AS before, row_number() OVER w AS n
+      FROM c_orders WHERE order_id <> '' WINDOW w AS (PARTITION BY order_id ORDER BY landed_at, source_file, source_line))
+WHERE n = 1 OR state IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY order_id ORDER BY landed_at, source_file, source_line)""",
+        CLEANED,
+    ),
     "curate_geolocation": f"""WITH p AS (
   SELECT {_i('geolocation_zip_code_prefix')} AS z, {_d('geolocation_lat')} AS lat, {_d('geolocation_lng')} AS lng,
          {_n('geolocation_city')} AS city, upper({_n('geolocation_state')}) AS state, landed_at, source_file, source_line

@@ -27,8 +27,10 @@ from ordermart.operators.merge import upsert_by_key
 from ordermart.operators.star import (
     DIMENSIONS,
     FACT_KEY,
+    PAYMENT_KEY,
     STAR_TABLES,
     fact_rows,
+    payment_rows,
     refresh_dim_date,
     refresh_dimension,
     sale_lines,
@@ -114,6 +116,7 @@ def build_warehouse(spark: SparkSession, landing_root: str) -> Warehouse:
     star.define("dim_date", lambda: refresh_dim_date(operational["orders"], None))
     star.define("sale_lines", lambda: sale_lines(operational, star))
     star.define("fact_order_item", lambda: written(fact_rows(operational, star), "fact"))
+    star.define("fact_payment", lambda: payment_rows(operational, star))
     return Warehouse(run, operational, star)
 
 
@@ -160,11 +163,11 @@ def load_operational(
 
 
 def refresh_star_schema(spark: SparkSession, operational_root: str, star_root: str) -> DataFrame:
-    """Build or refresh the five dimensions and the fact from the committed operational tables.
+    """Build or refresh the five dimensions and both facts from the committed operational tables.
 
     Surrogate keys are assigned to new natural keys only and attributes are
-    overwritten; the six tables are published together.  Returns each star
-    table's row count.
+    overwritten; all tables are published together.  Returns the row counts
+    of the dimensions and the item-grain fact.
     """
     operational = read_committed(spark, operational_root)
     if not operational:
@@ -177,10 +180,12 @@ def refresh_star_schema(spark: SparkSession, operational_root: str, star_root: s
         for spec in DIMENSIONS
     }
     tables["dim_date"] = pending.write("dim_date", refresh_dim_date(operational["orders"], previous.get("dim_date")))
-    fact = fact_rows(operational, tables)
-    if "fact_order_item" in previous:
-        fact = upsert_by_key(previous["fact_order_item"], fact, list(FACT_KEY))
-    tables["fact_order_item"] = pending.write("fact_order_item", fact)
+    facts = {"fact_order_item": (fact_rows, FACT_KEY), "fact_payment": (payment_rows, PAYMENT_KEY)}
+    for name, (rows, key) in facts.items():
+        fact = rows(operational, tables)
+        if name in previous:
+            fact = upsert_by_key(previous[name], fact, list(key))
+        tables[name] = pending.write(name, fact)
     pending.commit()
     counts = [tables[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name in STAR_TABLES]
     result = counts[0]
