@@ -70,7 +70,9 @@ def apply_batches(
     spark: SparkSession, bundle: Mapping[str, DataFrame], state_root: str, first: str, last: str
 ) -> int:
     """Validate and merge the batches landed from `first` to `last` (dates, inclusive) and commit them."""
-    in_range = F.to_date("landed_at").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    # Bounds on landed_at itself, so that Parquet statistics skip other days.
+    day_after = F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")
+    in_range = (F.col("landed_at") >= F.lit(first).cast("timestamp_ntz")) & (F.col("landed_at") < day_after)
     batch_bundle = {name: df.where(in_range) for name, df in bundle.items()}
     previous = read_committed(spark, state_root)
     held = {name: previous[name].select(key) for name, key in HELD_KEYS.items() if name in previous}
