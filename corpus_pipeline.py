@@ -30,9 +30,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group, and one row of it.
+
+    Rows without an id cannot be told apart and stay.
+    """
     groups = simhash.near_duplicates(spark, docs, shingle_words=4, max_bits=4)
-    return _without(spark, docs, groups.where("doc_id <> component_id"), "near-duplicates")
+    kept = _without(spark, docs, groups.where("doc_id <> component_id"), "near-duplicates")
+    again = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    again = written(spark, again, "repeated-ids")
+    if again.isEmpty():
+        return kept
+    # Only rows whose id repeats are compared by their text.
+    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(again, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
