@@ -17,7 +17,7 @@ the last committed batch, and committed batches are never applied again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,34 +27,31 @@ from ordermart.operators.merge import latest_per_key
 from ordermart.operators.quality import dataset_counts
 from ordermart.plans.processing import process_bundle
 from ordermart.plans.warehouse import merge_operational
-from ordermart.sinks.fs import read_text
-from ordermart.sinks.versions import COMMIT_FILE, PendingVersion, committed_version, read_committed
+from ordermart.sinks.versions import PendingVersion, commit_record, read_committed
+from ordermart.sinks.working import written
+from ordermart.specs import DATASETS, DELIVERY_COLUMNS
 
 BATCH = "batch_date"
 
 # Parent datasets whose operational keys count as valid for later batches.
 HELD_KEYS = {"customers": "customer_id", "products": "product_id", "sellers": "seller_id", "orders": "order_id"}
 
-# Natural key of each processed dataset, for taking the latest valid row.
-DATASET_KEYS = {
-    "customers": ("customer_id",),
-    "sellers": ("seller_id",),
-    "geolocation": ("geolocation_zip_code_prefix",),
-    "products": ("product_id",),
-    "orders": ("order_id",),
-    "order_items": ("order_id", "order_item_id"),
-    "payments": ("order_id", "payment_sequential"),
-    "reviews": ("review_id", "order_id"),
-}
+# Names of the tables kept beside the operational ones, by dataset.
+QUARANTINE = "quarantine/{}"
+LOADED = "loaded/{}"
+
+# Datasets whose rows can be rejected for a missing parent.
+CHILDREN = ("orders", "order_items", "payments", "reviews")
 
 
 def last_committed_batch(spark: SparkSession, state_root: str) -> str | None:
-    import json
+    return commit_record(spark, state_root).get("last_batch")
+
 
-    number = committed_version(spark, state_root)
-    if number is None:
-        return None
-    return json.loads(read_text(spark, f"{state_root}/v{number}/{COMMIT_FILE}")).get("last_batch")
+def newest_batches(rows: DataFrame, key: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+    """The newest batch of every key over rows and, where given, the batches known before."""
+    dated = rows.select(*key, BATCH)
+    return (dated if known is None else dated.unionByName(known)).groupBy(*key).agg(F.max(BATCH).alias(BATCH))
 
 
 def landing_dates(bundle: Mapping[str, DataFrame]) -> list[str]:
@@ -78,9 +75,11 @@ def apply_batches(
     held = {name: previous[name].select(key) for name, key in HELD_KEYS.items() if name in previous}
     run = process_bundle(batch_bundle, batch_col=BATCH, held_keys=held)
     validated = run.validated
+    # The merge, the quarantine, the counts and the children all read one written copy.
+    validated.flagged.transform(lambda name, df: written(df, f"validated-{name}"))
     latest = {
-        name: latest_per_key(validated.valid(name).drop("source_file", "source_line", "landed_at"), DATASET_KEYS[name], [BATCH])
-        for name in DATASET_KEYS
+        name: latest_per_key(validated.valid(name).drop(*DELIVERY_COLUMNS), DATASETS[name].key, [BATCH])
+        for name in map(source_dataset, LOAD_ORDER)
         if name in validated.names()
     }
     batch = {t: conform_table(t, latest[source_dataset(t)]) for t in LOAD_ORDER if source_dataset(t) in latest}
@@ -88,13 +87,14 @@ def apply_batches(
     pending = PendingVersion(spark, state_root)
     for table in LOAD_ORDER:
         pending.write(table, merged[table])
+    for name in CHILDREN:
+        loaded = LOADED.format(name)
+        pending.write(loaded, newest_batches(latest[name], DATASETS[name].key, previous.get(loaded)))
     # Quarantine and quality counts keep the batch date as a column, sorted,
     # so Parquet statistics prune a batch's rows without a folder per day.
     for name in validated.names():
-        invalid = validated.invalid(name).sortWithinPartitions(BATCH)
-        invalid.write.mode("overwrite").parquet(f"{pending.folder}/quarantine/{name}")
-    counts = dataset_counts(validated, BATCH).coalesce(1).sortWithinPartitions(BATCH, "dataset")
-    counts.write.mode("overwrite").parquet(f"{pending.folder}/quality")
+        pending.append(QUARANTINE.format(name), validated.invalid(name).sortWithinPartitions(BATCH))
+    pending.append("quality", dataset_counts(validated, BATCH).coalesce(1).sortWithinPartitions(BATCH, "dataset"))
     return pending.commit({"first_batch": first, "last_batch": last})
 
 

@@ -592,6 +592,16 @@ def incremental_load_by_delivery(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, read_landing(spark, root), new_folder(spark, "incremental"))
 
 
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landing day into a new state, then retry the rows that were rejected for a missing parent."""
+    from ordermart.plans.incremental import incremental_load_by_delivery as load
+    from ordermart.plans.replay import replay_quarantine
+
+    state = new_folder(spark, "incremental")
+    load(spark, read_landing(spark, root), state)
+    return replay_quarantine(spark, state)
+
+
 def run_end_to_end(spark: SparkSession, root: str, load: bool = False, publish: bool = False) -> DataFrame:
     """The whole chain: raw to processed, then on request the load into a new warehouse and the publication."""
     from ordermart.plans.end_to_end import run_end_to_end as run

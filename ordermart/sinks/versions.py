@@ -3,7 +3,8 @@
 A table set lives under one root.  Each publication writes its changed
 tables into a new folder `v<n>/` and then a commit file `v<n>/_COMMITTED`
 that names, for every table of the set, the folder holding its current
-data (unchanged tables keep pointing at an earlier version).  Readers take
+data (unchanged tables keep pointing at an earlier version, and a table that
+only grows names one folder per addition).  Readers take
 the newest committed version, so a publication that stops half-way, or one
 refused by an audit, leaves the previous state readable.  Parquet cannot be
 overwritten while it is read, which is why nothing is ever replaced in place.
@@ -36,16 +37,19 @@ def committed_version(spark: SparkSession, root: str) -> int | None:
     return None
 
 
-def committed_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Table name to data folder in the newest committed version."""
+def commit_record(spark: SparkSession, root: str) -> dict:
+    """What the newest committed version recorded; empty when nothing was published yet."""
     number = committed_version(spark, root)
-    if number is None:
-        return {}
-    return json.loads(read_text(spark, f"{root}/v{number}/{COMMIT_FILE}"))["tables"]
+    return {} if number is None else json.loads(read_text(spark, f"{root}/v{number}/{COMMIT_FILE}"))
+
+
+def committed_tables(spark: SparkSession, root: str) -> dict[str, str | list[str]]:
+    """Table name to data folder (or folders) in the newest committed version."""
+    return commit_record(spark, root).get("tables", {})
 
 
 def read_committed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(path) for name, path in committed_tables(spark, root).items()}
+    return {name: spark.read.format("parquet").load(path) for name, path in committed_tables(spark, root).items()}
 
 
 class PendingVersion:
@@ -64,8 +68,12 @@ class PendingVersion:
         self.tables[name] = path
         return self.spark.read.parquet(path)
 
-    def read(self) -> dict[str, DataFrame]:
-        return {name: self.spark.read.parquet(path) for name, path in self.tables.items()}
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add df to what the table holds, as one more folder; earlier folders are not written again."""
+        path = f"{self.folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        before = self.tables.get(name, [])
+        self.tables[name] = [*([before] if isinstance(before, str) else before), path]
 
     def commit(self, extra: dict | None = None) -> int:
         write_text(

@@ -11,23 +11,18 @@ twice.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.merge import upsert_by_key
-from ordermart.sinks.fs import read_text
-from ordermart.sinks.versions import COMMIT_FILE, PendingVersion, committed_version, read_committed
+from ordermart.sinks.versions import PendingVersion, commit_record, read_committed
 
 TABLE = "table"
 
 
 def last_batch_id(spark: SparkSession, root: str) -> int:
-    number = committed_version(spark, root)
-    if number is None:
-        return -1
-    return int(json.loads(read_text(spark, f"{root}/v{number}/{COMMIT_FILE}")).get("batch_id", -1))
+    return int(commit_record(spark, root).get("batch_id", -1))
 
 
 def merge_into_table(root: str, key: Sequence[str]):
