@@ -85,15 +85,21 @@ def apply_batches(
     batch = {t: conform_table(t, latest[source_dataset(t)]) for t in LOAD_ORDER if source_dataset(t) in latest}
     merged = merge_operational(spark, previous, batch)
     pending = PendingVersion(spark, state_root)
+    # A table without valid rows in these batches keeps the folder that it has.
+    changed = {name for name in latest if not validated.valid(name).isEmpty()}
     for table in LOAD_ORDER:
-        pending.write(table, merged[table])
+        if source_dataset(table) in changed or table not in previous:
+            pending.write(table, merged[table])
     for name in CHILDREN:
         loaded = LOADED.format(name)
-        pending.write(loaded, newest_batches(latest[name], DATASETS[name].key, previous.get(loaded)))
+        if name in changed or loaded not in previous:
+            pending.write(loaded, newest_batches(latest[name], DATASETS[name].key, previous.get(loaded)))
     # Quarantine and quality counts keep the batch date as a column, sorted,
     # so Parquet statistics prune a batch's rows without a folder per day.
     for name in validated.names():
-        pending.append(QUARANTINE.format(name), validated.invalid(name).sortWithinPartitions(BATCH))
+        quarantine, rejected = QUARANTINE.format(name), validated.invalid(name)
+        if quarantine not in previous or not rejected.isEmpty():
+            pending.append(quarantine, rejected.sortWithinPartitions(BATCH))
     pending.append("quality", dataset_counts(validated, BATCH).coalesce(1).sortWithinPartitions(BATCH, "dataset"))
     return pending.commit({"first_batch": first, "last_batch": last})
 

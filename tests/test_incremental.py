@@ -8,7 +8,7 @@ import pytest
 
 from ordermart.plans.incremental import incremental_load_by_delivery
 from ordermart.plans.replay import replay_quarantine
-from ordermart.sinks.versions import committed_version, read_committed
+from ordermart.sinks.versions import committed_tables, committed_version, read_committed
 from ordermart.specs import DATASETS
 
 BOUGHT = "2021-01-01 10:00:00"
@@ -74,6 +74,8 @@ def state(spark, bundle, tmp_path_factory, request):
         assert statuses(first) == {"o1": "created"}
     orders = incremental_load_by_delivery(spark, bundle, root, batches_per_commit=request.param)
     assert statuses(orders) == {"o1": "shipped", "o4": "shipped"}
+    # No payment was valid after the first load, so its table was written once.
+    assert committed_tables(spark, root)["payments"] == f"{root}/v1/payments"
     return root
 
 
