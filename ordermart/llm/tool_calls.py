@@ -2,7 +2,7 @@
 
 Collected chats hold messages, the tool calls that assistant messages make,
 and tool results that may arrive late, twice or never.  Calls and results are
-joined by their identifier, put in topological order, checked against the
+joined by their identifier, which may come back in later turns, put in topological order, checked against the
 tools' argument schemas, and written as canonical JSON, one record per row.
 
 The order: a message stands before its calls, a call before its results.  A
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,6 +35,9 @@ _TYPES = {
 }
 _REFERENCE = r'"\$([^"\\]+)"'
 
+#: Order of calls, and of what asks for them, within a conversation: the results of a turn stand after its messages.
+_ORDER = ("turn", "is_result", "message", "nth")
+
 
 def canonical_json(value) -> str:
     """JSON with sorted keys and without spaces; letters beyond ASCII stay as they are."""
@@ -66,46 +70,72 @@ def schema_problems(value, schema: dict, at: str = "arguments") -> list[str]:
     return problems
 
 
-def _call_places(spark: SparkSession, calls: DataFrame) -> DataFrame:
-    """calls (conv_id, id, turn, nth, arguments) with the place at which each can stand.
+def _linked(spark: SparkSession, calls: DataFrame, asks: DataFrame) -> DataFrame:
+    """asks with call, the key of the call that each means by its id: null if its conversation has none.
 
-    Adds place (turn and nth of the latest call that it waits for, or its
-    own), depth (calls to wait for in a row at that place) and cyclic.  Each
-    round settles the calls whose needs are settled, so there are as many
-    rounds as the longest chain of calls that use each other's results.
+    asks are ordered among the calls by the columns of _ORDER.  An ask means
+    the latest call before it or, without one, the first after it.  Any share
+    of the calls may have the same id, so the rows are dealt by ranges of the
+    order, and each range hands its last call on to the next.
     """
-    own = F.struct("turn", "nth")
-    uses = calls.select(
-        "conv_id", "id", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(_REFERENCE), F.lit(1)))).alias("need")
+    group = ["conv_id", "id"]
+    rows = calls.select(*group, *_ORDER, "call").unionByName(asks.withColumn("call", F.lit(None).cast("long")), True)
+    ranges = rows.repartitionByRange(*group, *_ORDER, "call").withColumn("part", F.spark_partition_id())
+    rows = written(spark, ranges, "call-links")
+    before = Window.partitionBy("part", *group).orderBy(*_ORDER, "call").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("near", F.last("call", ignorenulls=True).over(before))
+
+    at = F.when(F.col("call").isNotNull(), F.struct(*_ORDER, "call"))
+    parts = rows.groupBy("part", *group).agg(F.max_by("call", at).alias("last"), F.min_by("call", at).alias("first"))
+    over = Window.partitionBy(*group).orderBy("part")
+    parts = parts.select(
+        F.col("part").alias("p"), F.col("conv_id").alias("c"), F.col("id").alias("i"),
+        F.last("last", ignorenulls=True).over(over.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+        F.first("first", ignorenulls=True).over(
+            over.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ).alias("first"),
+    )
+    same = (F.col("part") == F.col("p")) & F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("id") == F.col("i"))
+    return rows.where("call is null").join(parts, same).select(
+        *asks.columns, F.coalesce("near", "earlier", "first").alias("call")
     )
-    known = calls.select("conv_id", F.col("id").alias("need"))
-    uses = written(spark, uses.join(known, ["conv_id", "need"]), "call-uses")
-    waiting = uses.groupBy("conv_id", "id").agg(F.count(F.lit(1)).alias("needs"))
-    plain = calls.join(waiting, ["conv_id", "id"], "left_anti")
-    settled = plain.select("conv_id", "id", own.alias("place"), F.lit(0).alias("depth"))
-    open_calls = calls.join(waiting, ["conv_id", "id"]).select("conv_id", "id", own.alias("own"), "needs")
+
+
+def _call_places(spark: SparkSession, calls: DataFrame, uses: DataFrame) -> DataFrame:
+    """calls (with their key, call) with the place at which each can stand.
+
+    uses holds the pairs call, need of calls that use another's result.  Adds
+    place (turn and nth of the latest call that it waits for, or its own),
+    depth (calls to wait for in a row at that place) and cyclic.  Each round
+    settles the calls whose needs are settled, so there are as many rounds as
+    the longest chain of calls that use each other's results.
+    """
+    own = F.struct("turn", "nth")
     if uses.isEmpty():
-        return calls.join(settled, ["conv_id", "id"]).withColumn("cyclic", F.lit(False))
-    settled, open_calls = written(spark, settled, "calls"), written(spark, open_calls, "calls")
+        return calls.select("*", own.alias("place"), F.lit(0).alias("depth"), F.lit(False).alias("cyclic"))
+    waiting = uses.groupBy("call").agg(F.count(F.lit(1)).alias("needs"))
+    plain = calls.join(waiting, "call", "left_anti")
+    settled = written(spark, plain.select("call", own.alias("place"), F.lit(0).alias("depth")), "calls")
+    open_calls = written(spark, calls.join(waiting, "call").select("call", own.alias("own"), "needs"), "calls")
     while not open_calls.isEmpty():
         latest = (
-            uses.join(open_calls.select("conv_id", "id"), ["conv_id", "id"], "left_semi")
-            .join(settled.select("conv_id", F.col("id").alias("need"), "place", "depth"), ["conv_id", "need"])
-            .groupBy("conv_id", "id")
+            uses.join(open_calls.select("call"), "call", "left_semi")
+            .join(settled.select(F.col("call").alias("need"), "place", "depth"), "need")
+            .groupBy("call")
             .agg(F.count(F.lit(1)).alias("met"), F.max(F.struct("place", "depth")).alias("last"))
         )
-        ready = open_calls.join(latest, ["conv_id", "id"]).where("met = needs").select(
-            "conv_id", "id", F.greatest("own", "last.place").alias("place"),
+        ready = open_calls.join(latest, "call").where("met = needs").select(
+            "call", F.greatest("own", "last.place").alias("place"),
             F.when(F.col("own") > F.col("last.place"), 0).otherwise(F.col("last.depth") + 1).alias("depth"),
         )
         ready = written(spark, ready, "calls")
         if ready.isEmpty():
             break
         settled = settled.unionByName(ready)
-        open_calls = written(spark, open_calls.join(ready, ["conv_id", "id"], "left_anti"), "calls")
-    cyclic = open_calls.select("conv_id", "id", F.col("own").alias("place"), F.lit(0).alias("depth"))
+        open_calls = written(spark, open_calls.join(ready, "call", "left_anti"), "calls")
+    cyclic = open_calls.select("call", F.col("own").alias("place"), F.lit(0).alias("depth"))
     placed = settled.withColumn("cyclic", F.lit(False)).unionByName(cyclic.withColumn("cyclic", F.lit(True)))
-    return calls.join(placed, ["conv_id", "id"])
+    return calls.join(placed, "call")
 
 
 def _records(tools: dict[str, dict]):
@@ -146,49 +176,62 @@ def format_chats(spark: SparkSession, messages: DataFrame, tools: dict[str, dict
     problems (what is wrong with a record, or an empty string) and record
     (canonical JSON).
 
-    Nothing is dropped but exact repeats: of calls that share an identifier
-    within a conversation the first stands for all; a result without a call
-    keeps its own turn and says so; a call without a result says so; calls
-    that wait for each other in a circle keep their own turns and say so.
-    Null texts are null in the JSON.  Other columns are ignored.
+    Nothing is dropped but messages that repeat another in every column.  An
+    identifier may come back within a conversation or be missing, which counts
+    as one more identifier: a result, or an argument that uses one, belongs to
+    the latest earlier call with its identifier, or to the first later one if
+    there is none.  Messages without conv_id are one conversation.  A result
+    without a call keeps its own turn and says so; a call without a result
+    says so; calls that wait for each other in a circle keep their own turns
+    and say so.  Null texts are null in the JSON.  Other columns are ignored.
     """
     names = ["conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"]
     rows = messages.select(*names).distinct()
-    calls = rows.select("conv_id", "turn", F.posexplode("tool_calls").alias("nth", "call")).select(
-        "conv_id", "turn", "nth", "call.*"
+    is_result = F.coalesce(F.col("role") == "tool", F.lit(False))
+    message = F.xxhash64("role", "text", "tool_calls", "tool_call_id").alias("message")
+    calls = rows.select("conv_id", "turn", message, F.posexplode("tool_calls").alias("nth", "made")).select(
+        "conv_id", F.coalesce("made.id", F.lit("")).alias("id"), "turn", F.lit(False).alias("is_result"), "message", "nth",
+        "made.name", "made.arguments", F.monotonically_increasing_id().alias("call"),
     )
-    calls = (
-        calls.groupBy("conv_id", F.coalesce("id", F.lit("")).alias("id"))
-        .agg(F.min(F.struct("turn", "nth", "name", "arguments")).alias("first"))
-        .select("conv_id", "id", "first.*")
+    calls = written(spark, calls, "calls")  # the keys stay as they are from here on
+    needs = F.array_distinct(F.regexp_extract_all("arguments", F.lit(_REFERENCE), F.lit(1)))
+    uses = calls.select("*", F.explode(needs).alias("need")).select(
+        "conv_id", F.col("need").alias("id"), "turn", "is_result", "message",
+        # Any call of the same message can be meant, but of those with the call's own id only an earlier one.
+        F.when(F.col("need") == F.col("id"), F.col("nth")).otherwise(2**31 - 1).alias("nth"),
+        F.col("call").alias("user"), F.lit(None).cast("string").alias("content"),
     )
-    is_result = F.coalesce(F.col("role") == "tool", F.lit(False))
     results = rows.where(is_result).select(
-        "conv_id", F.coalesce("tool_call_id", F.lit("")).alias("id"), F.col("turn").alias("own_turn"), F.col("text").alias("content")
+        "conv_id", F.coalesce("tool_call_id", F.lit("")).alias("id"), "turn", F.lit(True).alias("is_result"), message,
+        F.lit(0).alias("nth"), F.lit(None).cast("long").alias("user"), F.col("text").alias("content"),
     )
-    placed = written(spark, _call_places(spark, written(spark, calls, "calls")), "calls")
+    linked = written(spark, _linked(spark, calls, uses.unionByName(results)), "call-links")
+    uses = linked.where("user is not null and call is not null").select(F.col("user").alias("call"), F.col("call").alias("need"))
+    results = linked.where("user is null").select("conv_id", "id", "turn", "content", "call")
+    placed = written(spark, _call_places(spark, calls, uses), "calls")
 
-    answered = results.select("conv_id", "id").distinct().withColumn("answered", F.lit(True))
+    answered = results.where("call is not null").select("call").distinct().withColumn("answered", F.lit(True))
     columns = ["conv_id", "turn", "nth", "depth", "step", "kind", "id", "name", "content", "problems"]
     notes = F.concat_ws(
         "; ", F.when(F.col("answered").isNull(), "no result"), F.when(F.col("cyclic"), "calls wait for each other")
     )
-    call_rows = placed.join(answered, ["conv_id", "id"], "left").select(
+    call_rows = placed.join(answered, "call", "left").select(
         "conv_id", F.col("place.turn").alias("turn"), F.col("place.nth").alias("nth"), "depth", F.lit(1).alias("step"),
         F.lit("call").alias("kind"), "id", "name", F.col("arguments").alias("content"), notes.alias("problems"),
     )
-    result_rows = results.join(placed.select("conv_id", "id", "place", "depth"), ["conv_id", "id"], "left").select(
-        "conv_id", F.coalesce("place.turn", "own_turn").alias("turn"), F.coalesce("place.nth", F.lit(-1)).alias("nth"),
-        F.coalesce("depth", F.lit(0)).alias("depth"), F.lit(2).alias("step"), F.lit("result").alias("kind"), "id",
-        F.lit(None).cast("string").alias("name"), "content",
-        F.when(F.col("place").isNull(), "no call").otherwise("").alias("problems"),
+    result_columns = [F.lit(2).alias("step"), F.lit("result").alias("kind"), "id", F.lit(None).cast("string").alias("name"), "content"]
+    result_rows = results.join(placed.select("call", "place", "depth"), "call").select(
+        "conv_id", "place.turn", "place.nth", "depth", *result_columns, F.lit("").alias("problems")
+    )
+    lost_rows = results.where("call is null").select(
+        "conv_id", "turn", F.lit(-1).alias("nth"), F.lit(0).alias("depth"), *result_columns, F.lit("no call").alias("problems")
     )
     message_rows = rows.where(~is_result).select(
         "conv_id", "turn", F.lit(-1).alias("nth"), F.lit(0).alias("depth"), F.lit(0).alias("step"),
         F.lit("message").alias("kind"), F.lit(None).cast("string").alias("id"), F.col("role").alias("name"),
         F.col("text").alias("content"), F.lit("").alias("problems"),
     )
-    everything = message_rows.unionByName(call_rows).unionByName(result_rows).select(*columns)
+    everything = reduce(DataFrame.unionByName, [message_rows, call_rows, result_rows, lost_rows]).select(*columns)
     return map_texts(
         everything,
         _records(tools),

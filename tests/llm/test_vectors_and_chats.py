@@ -66,3 +66,28 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert [p for _, kind, p in chats[2] if kind == "call"] == ["no result; calls wait for each other"] * 2
     assert chats[3] == [("message", "message", "")]
     assert ordered[2]["record"] == '{"arguments":{"a":1,"b":2},"id":"c2","name":"add","type":"call"}'
+
+
+def test_calls_whose_ids_come_back_or_are_missing_all_stay(spark):
+    # Chat turns made up for the test.
+    rows = []
+    for conv_id, key in ((1, "call_0"), (2, None), (None, "call_0")):
+        for turn in (0, 10, 20):
+            rows.append((conv_id, turn, "assistant", "x", [call("add", f'{{"a":{turn}}}', key)], None))
+            rows.append((conv_id, turn + 1, "tool", f"result {turn}", None, key))
+    rows += [(3, None, "assistant", t, [call("add", f'{{"a":"{t}"}}', "c")], None) for t in ("one", "two")]
+    rows += [
+        (4, 0, "assistant", "x", [call("add", '{"a":1}', "c")], None),
+        (4, 1, "assistant", "x", [call("add", '{"a":"$c"}', "c")], None), (4, 2, "tool", "2", None, "c"),
+    ]
+    records = tool_calls.format_chats(spark, spark.createDataFrame(rows, tool_calls.MESSAGES).repartition(5), {"add": {}})
+    ordered = tool_calls.in_order(records).orderBy("conv_id", "position").collect()
+    chats = {c: [r for r in ordered if r["conv_id"] == c] for c in (1, 2, 3, 4, None)}
+    for conv_id in (1, 2, None):
+        assert [r["kind"] for r in chats[conv_id]] == ["message", "call", "result"] * 3
+        assert [r["problems"] for r in chats[conv_id]] == [""] * 9
+        found = [json.loads(r["record"]) for r in chats[conv_id]]
+        assert [r["arguments"]["a"] for r in found[1::3]] == [0, 10, 20]
+        assert [r["content"] for r in found[2::3]] == ["result 0", "result 10", "result 20"]
+    assert sorted(json.loads(r["record"])["arguments"]["a"] for r in chats[3] if r["kind"] == "call") == ["one", "two"]
+    assert [(r["kind"], r["problems"]) for r in chats[4] if r["kind"] != "message"] == [("call", "no result"), ("call", ""), ("result", "")]
