@@ -23,8 +23,14 @@ def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame, purpose: str)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in which no language can be seen, and label those that came without a language."""
+    """Drop texts in which no language can be seen, and label those that came without a language.
+
+    Where no labelled document can be learned from, every text with a letter
+    stays, with the label that it came with.
+    """
     model = language_id.fit_on(docs, id_bucket("doc_id", 4) != 2)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = language_id.identify(spark, docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

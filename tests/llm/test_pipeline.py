@@ -18,6 +18,13 @@ def test_one_row_of_every_near_duplicate_group_stays(spark):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 7, 8]
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    rows = [(1, "plain words", None), (2, "ein Satz", None), (3, None, None), (4, "12 + 34", None), (None, "слово", "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[1], rows[4]}
+
+
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
 def test_no_documents_give_no_sequences(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
