@@ -17,9 +17,20 @@ from ordermart.llm.jobs import tokenizer_file
 from ordermart.llm.tables import id_bucket, written
 
 
-def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame, purpose: str) -> DataFrame:
-    """docs less those with the given ids, which are written first so that Spark knows how many there are."""
-    return docs.join(written(spark, ids.select("doc_id").distinct(), purpose), "doc_id", "left_anti").select(docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame, purpose: str) -> DataFrame:
+    """A written copy of docs with _row, a number that no two rows share: doc_id may repeat or be null."""
+    return written(spark, docs.withColumn("_row", F.monotonically_increasing_id()), purpose)
+
+
+def _texts(numbered: DataFrame) -> DataFrame:
+    """The texts under their row numbers, for operators that return what they find by doc_id."""
+    return numbered.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(spark: SparkSession, numbered: DataFrame, found: DataFrame, purpose: str) -> DataFrame:
+    """numbered less the rows found, whose numbers are written first so that Spark knows how many there are."""
+    rows = written(spark, found.select(F.col("doc_id").alias("_row")).distinct(), purpose)
+    return numbered.join(rows, "_row", "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,25 +47,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group, and one row of it.
-
-    Rows without an id cannot be told apart and stay.
-    """
-    groups = simhash.near_duplicates(spark, docs, shingle_words=4, max_bits=4)
-    kept = _without(spark, docs, groups.where("doc_id <> component_id"), "near-duplicates")
-    again = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    again = written(spark, again, "repeated-ids")
-    if again.isEmpty():
-        return kept
-    # Only rows whose id repeats are compared by their text.
-    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(again, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    """Keep one row of every near-duplicate group: that with the smallest id, or any if none has an id."""
+    # Row numbers follow the ids, so the smallest number of a group is that of its smallest id.
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    numbered = _numbered(spark, docs.repartitionByRange(*order).sortWithinPartitions(*order), "documents-by-id")
+    groups = simhash.near_duplicates(spark, _texts(numbered), shingle_words=4, max_bits=4)
+    return _without(spark, numbered, groups.where("doc_id <> component_id"), "near-duplicates").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark table."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    return _without(spark, docs, decontamination.find_test_items(spark, docs, benchmark), "benchmark-leaks")
+    numbered = _numbered(spark, docs, "numbered-documents")
+    leaks = decontamination.find_test_items(spark, _texts(numbered), benchmark)
+    return _without(spark, numbered, leaks, "benchmark-leaks").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
