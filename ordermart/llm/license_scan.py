@@ -111,11 +111,14 @@ def license_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
             (F.max("at") + WINDOW - 1).alias("last_word"),
         )
     )
-    # A phrase is whole on one diagonal or not there; the diagonals of a passage merge where they meet.
+    # A phrase is whole on one diagonal or not there; the diagonals of a passage merge where they meet,
+    # unless the later one goes back in the template: there the next copy begins.
+    first_place = F.col("first_word") - F.col("diagonal")
     before = Window.partitionBy(*text, "template").orderBy("first_word", "diagonal")
     apart = (
         F.col("exact")
         | F.lag("diagonal").over(before).isNull()
+        | (first_place <= F.lag(first_place).over(before))
         | (F.abs(F.col("diagonal") - F.lag("diagonal").over(before)) > DRIFT)
         | (F.col("first_word") - F.lag("last_word").over(before) > F.col("windows"))
     )
