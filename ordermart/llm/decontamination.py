@@ -223,7 +223,7 @@ def find_test_items(
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             index = shared.value
             for batch in batches:
-                ids, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
+                ids, texts = batch["doc_id"].array, batch["text"].tolist()
                 lists, held, total = [], [], 0
                 for place, text in enumerate(texts):
                     lists.append(words_of(text))

@@ -17,6 +17,7 @@ import re
 import sys
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: The split pattern of byte-level BPE vocabularies.
 _PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: White space that is encoded apart: the split pattern backtracks over each run, and a very long one exhausts its stack.
+_LONG_SPACE = re.compile(rf"[{_SPACE}]{{10000,}}")
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -196,11 +199,25 @@ def id_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
     byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
     ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
     encoding = tiktoken.Encoding("corpus", pat_str=_PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens=special)
+    unsplit = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+    marked = _added_tokens(tokenizer_json)
+
+    def parts(text: str) -> Iterator[list[int]]:
+        """The ids of text, piece by piece, with each long run of white space as one piece."""
+        at = 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last character before a word belongs to what follows, unless a special string starts there.
+            last = run.end() == len(text) or (marked and marked.match(text, run.end()))
+            end = run.end() if last else run.end() - 1
+            yield encoding.encode(text[at : run.start()], allowed_special="all")
+            yield unsplit.encode(text[run.start() : end])
+            at = end
+        yield encoding.encode(text[at:], allowed_special="all")
 
     def encode(text: str | None) -> bytes:
         if not text:
             return b""
-        ids = array("I", encoding.encode(text, allowed_special="all"))
+        ids = array("I", chain.from_iterable(parts(text)))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
