@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import (
     decontamination,
+    importance_sampling,
     language_id,
     license_scan,
+    line_dedup,
     packing,
     secret_scan,
     simhash,
+    source_divergence as divergence,
     tokens,
     toxicity,
     vector_search,
@@ -89,3 +92,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
     return vector_search.top_k(spark, vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble those of the benchmark: weights, scores and ranks."""
+    weighed = importance_sampling.resample(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return weighed.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def lines_held_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that five or more documents share: lines before, lines dropped, digest."""
+    kept = line_dedup.without_repeated_lines(spark, _table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words each of them overuses."""
+    return divergence.audit(spark, _table(spark, folder, "documents"))
