@@ -70,7 +70,9 @@ def test_no_documents(spark):
 def test_the_walk_reaches_each_counted_column_of_a_pair_once(monkeypatch, shape):
     monkeypatch.setattr(source_divergence, "_QUADRANTS", 16)
     matrix = np.random.default_rng(2).integers(0, 4, shape) * (np.random.default_rng(3).random(shape) < 0.3)
-    matrix[0, -1], matrix[-5:] = 5, matrix[-5:] * (shape[0] < 5)
+    if shape[0] > 5:
+        matrix[-5:] = 0
+    matrix[0, -1] = 5
     rows, columns = np.nonzero(matrix)
     tree = source_divergence.CountTree(shape[0], rows, columns, matrix[rows, columns])
     reached = Counter()
