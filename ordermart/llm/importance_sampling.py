@@ -174,4 +174,5 @@ def resample(
     rare features count more, an empty corpus gives an empty result.
     """
     gains = bucket_gains(bucket_counts(docs, buckets), bucket_counts(target, buckets))
-    return draw(spark, weigh(spark, docs, gains, seed), percent, min_words)
+    # Sorting reads its input twice; the texts are not weighed twice for that.
+    return draw(spark, written(spark, weigh(spark, docs, gains, seed), "weights"), percent, min_words)
