@@ -146,7 +146,9 @@ def dropped_lines(spark: SparkSession, docs: DataFrame, min_chars: int = 40, min
     """
     without_id = F.when(F.col("doc_id").isNull(), F.col("text_key"))
     order = [F.col("high"), F.col("low"), F.col("doc_id").desc_nulls_last(), without_id.desc_nulls_last()]
-    ordered = line_hashes(docs, min_chars).repartitionByRange(*order).sortWithinPartitions(*order, "text_key", "place")
+    # Sorting reads its input twice; the texts are not split and hashed twice for that.
+    lines = written(spark, line_hashes(docs, min_chars), "line-hashes")
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order, "text_key", "place")
     judged = written(spark, ordered.mapInArrow(_judge(min_documents), _JUDGED), "judged-lines")
     key, document = ["high", "low"], F.struct("doc_id", without_id.alias("text_key"))
     # Two rows for each partition at most, so this is small at any size of the corpus.
