@@ -34,7 +34,7 @@ _LOWER = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
 #: Letters, and every byte of a character beyond ASCII.
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
 #: Terms that a task counts before it passes them on.
-_COUNTED_TERMS = 200_000
+_COUNTED_TERMS = 400_000
 #: Cells of a block's matrix, about.
 BLOCK_CELLS = 1 << 17
 #: Pairs of quadrants that a task compares at once.
