@@ -25,6 +25,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,12 +46,18 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """lang, source, term, n (occurrences) and documents (rows of docs that hold the term); null fields count as ''."""
 
     def rows(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> pd.DataFrame:
-        listed = [
-            (lang, source, term.decode(), n, holders[term])
-            for (lang, source), (occurrences, holders) in counts.items()
-            for term, n in occurrences.items()
-        ]
-        return pd.DataFrame(listed, columns=["lang", "source", "term", "n", "documents"])
+        sizes = [len(occurrences) for occurrences, _ in counts.values()]
+        lang, source = np.array(list(counts), dtype=object).repeat(sizes, axis=0).T
+        terms = pa.array([term for occurrences, _ in counts.values() for term in occurrences], pa.binary())
+        return pd.DataFrame(
+            {
+                "lang": lang,
+                "source": source,
+                "term": pd.array(terms.cast(pa.string()), pd.ArrowDtype(pa.string())),
+                "n": np.concatenate([np.fromiter(occurrences.values(), np.int64) for occurrences, _ in counts.values()]),
+                "documents": np.concatenate([np.fromiter(map(holders.get, occurrences), np.int64) for occurrences, holders in counts.values()]),
+            }
+        )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, held = {}, 0
@@ -65,7 +72,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 if held > _COUNTED_TERMS:
                     yield rows(counts)
                     counts, held = {}, 0
-        yield rows(counts)
+        if counts:
+            yield rows(counts)
 
     fields = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counted = map_texts(fields, run, "lang string, source string, term string, n long, documents long")
