@@ -8,7 +8,7 @@ key-count group-by for primary keys and anti-joins for foreign keys.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -59,10 +59,15 @@ def _violation_rows(table: str, flags: Mapping[str, Column], df: DataFrame) -> D
 def constraint_gate(
     tables: Mapping[str, DataFrame],
     incoming: Mapping[str, DataFrame] | None = None,
+    parent_rows: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per table and constraint with violations: table_name, constraint_name, violations.
 
-    tables: the merged operational state (conformed types).
+    tables: the merged operational state (conformed types).  After a merge into
+    a state without violations it is enough to pass the rows that the merge
+    added or replaced: nothing is deleted, so all others still hold.  Their
+    parents then come from parent_rows, called with a table and the keys that
+    are looked for; it may leave out rows with other keys.
     incoming: the processed tables that were conformed into it, by dataset
     name; non-null values that did not fit their target type are counted
     as `overflow:<column>`.  A load must not be published when any row is
@@ -103,10 +108,11 @@ def constraint_gate(
                 parts.append(overflow)
 
     for child, column, parent, parent_column in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
+        if child not in tables or (parent_rows is None and parent not in tables):
             continue
         values = tables[child].where(F.col(column).isNotNull()).select(F.col(column).alias("_fk"))
-        keys = tables[parent].select(F.col(parent_column).alias("_fk")).distinct()
+        parents = parent_rows(parent, values.withColumnRenamed("_fk", parent_column)) if parent_rows else tables[parent]
+        keys = parents.select(F.col(parent_column).alias("_fk")).distinct()
         missing = values.join(keys, "_fk", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
         parts.append(
             missing.select(F.lit(child).alias("table_name"), F.lit(f"foreign_key:{column}").alias("constraint_name"), "violations")

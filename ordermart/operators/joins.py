@@ -16,6 +16,12 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple
     return reduce(lambda a, b: a & b, [left[lc].eqNullSafe(right[rc]) for lc, rc in pairs])
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A left_semi or left_anti join on columns of the same names, where null equals null."""
+    other = right.select(*[F.col(c).alias(f"_right_{i}") for i, c in enumerate(columns)])
+    return left.join(other, null_safe_condition(left, other, [(c, f"_right_{i}") for i, c in enumerate(columns)]), how)
+
+
 def flag_matches(
     df: DataFrame,
     keys: DataFrame,

@@ -9,14 +9,16 @@ resolve, with the keys of the matching dimension rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.joins import flag_matches
 from ordermart.operators.keys import assign_surrogate_keys
 from ordermart.operators.merge import upsert_by_key
+from ordermart.sinks.working import written
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,14 @@ STAR_TABLES = ("dim_customer", "dim_product", "dim_seller", "dim_location", "dim
 FACT_KEY = ("order_id", "order_item_id")
 PAYMENT_KEY = ("order_id", "payment_sequential")
 
+# The columns of each dimension that decide which keys a fact row gets; other attributes do not touch the facts.
+FACT_LOOKUPS = {
+    "dim_customer": ("customer_id", "customer_zip_code_prefix"),
+    "dim_product": ("product_id",),
+    "dim_seller": ("seller_id", "seller_zip_code_prefix"),
+    "dim_location": ("zip_code_prefix",),
+}
+
 
 def refresh_dimension(source: DataFrame, previous: DataFrame | None, spec: DimensionSpec) -> DataFrame:
     """Type-1 refresh: one row per natural key of the source, keys stable, attributes overwritten.
@@ -53,7 +63,10 @@ def refresh_dimension(source: DataFrame, previous: DataFrame | None, spec: Dimen
 
 
 def date_rows(orders: DataFrame) -> DataFrame:
-    """One row per distinct purchase date: yyyymmdd key, date, year, month, month name, quarter."""
+    """One row per distinct purchase date of all orders, any status, with no gaps filled.
+
+    Columns: yyyymmdd key, date, year, month, month name, quarter.
+    """
     dates = orders.select(F.to_date("order_purchase_timestamp").alias("date_value")).where(
         F.col("date_value").isNotNull()
     ).distinct()
@@ -67,12 +80,6 @@ def date_rows(orders: DataFrame) -> DataFrame:
     )
 
 
-def refresh_dim_date(orders: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Observed purchase dates of all orders, any status, with no gaps filled."""
-    rows = date_rows(orders)
-    return rows if previous is None else upsert_by_key(previous, rows, ["date_key"])
-
-
 def sale_lines(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the fact before the optional lookups of seller and locations.
 
@@ -143,3 +150,47 @@ def payment_rows(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFr
     return operational["payments"].join(orders, "order_id").select(
         "order_id", "payment_sequential", "customer_key", "date_key", "payment_type", "payment_installments", "payment_value"
     )
+
+
+def _at_new_locations(dimension: DataFrame, zip_column: str, locations: DataFrame) -> DataFrame:
+    zips = locations.select(F.col("zip_code_prefix").alias(zip_column))
+    return dimension.join(zips, zip_column, "left_semi")
+
+
+def affected_rows(
+    operational: Mapping[str, DataFrame],
+    changed: Mapping[str, DataFrame],
+    dims: Mapping[str, DataFrame],
+    moved: Mapping[str, DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """The operational items and payments whose fact rows may differ from those of the last refresh.
+
+    changed: the operational rows that are new or have changed.  moved: the
+    dimension rows that are new or have changed in a column of FACT_LOOKUPS.
+    A row is affected if it has changed itself, or its order has, or if its
+    order's customer, its seller or its product has moved; a new location moves
+    the customers and sellers in it.
+    """
+    new_locations = moved["dim_location"]
+    customers = moved["dim_customer"].select("customer_id").unionByName(
+        _at_new_locations(dims["dim_customer"], "customer_zip_code_prefix", new_locations).select("customer_id")
+    )
+    sellers = moved["dim_seller"].select("seller_id").unionByName(
+        _at_new_locations(dims["dim_seller"], "seller_zip_code_prefix", new_locations).select("seller_id")
+    )
+    orders = changed["orders"].select("order_id").unionByName(
+        operational["orders"].join(customers, "customer_id", "left_semi").select("order_id")
+    )
+    orders = written(orders.distinct(), "affected-orders")
+
+    def affected(name: str, key: Sequence[str], causes: Mapping[str, DataFrame]) -> DataFrame:
+        rows = operational[name]
+        found = flag_matches(rows, changed[name], [(c, c) for c in key], "_changed", null_safe=True)
+        hit = F.col("_changed")
+        for column, keys in causes.items():
+            found = flag_matches(found, keys.distinct(), [(column, column)], f"_by_{column}")
+            hit = hit | F.col(f"_by_{column}")
+        return found.where(hit).select(*rows.columns)
+
+    items = affected("order_items", FACT_KEY, {"order_id": orders, "seller_id": sellers, "product_id": moved["dim_product"].select("product_id")})
+    return items, affected("payments", PAYMENT_KEY, {"order_id": orders})

@@ -17,18 +17,18 @@ the last committed batch, and committed batches are never applied again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.conform import LOAD_ORDER, conform_table, source_dataset
+from ordermart.operators.conform import LOAD_ORDER, PRIMARY_KEYS, conform_table, source_dataset
 from ordermart.operators.merge import latest_per_key
 from ordermart.operators.quality import dataset_counts
 from ordermart.plans.processing import process_bundle
-from ordermart.plans.warehouse import merge_operational
+from ordermart.plans.warehouse import empty_table
 from ordermart.sinks.versions import PendingVersion, commit_record, read_committed
-from ordermart.sinks.working import written
+from ordermart.sinks.working import temporary_copies, written
 from ordermart.specs import DATASETS, DELIVERY_COLUMNS
 
 BATCH = "batch_date"
@@ -48,12 +48,6 @@ def last_committed_batch(spark: SparkSession, state_root: str) -> str | None:
     return commit_record(spark, state_root).get("last_batch")
 
 
-def newest_batches(rows: DataFrame, key: Sequence[str], known: DataFrame | None = None) -> DataFrame:
-    """The newest batch of every key over rows and, where given, the batches known before."""
-    dated = rows.select(*key, BATCH)
-    return (dated if known is None else dated.unionByName(known)).groupBy(*key).agg(F.max(BATCH).alias(BATCH))
-
-
 def landing_dates(bundle: Mapping[str, DataFrame]) -> list[str]:
     """Distinct landing dates over all tables, ascending (one small row per calendar day)."""
     frames = [df.select(F.to_date("landed_at").alias(BATCH)).distinct() for df in bundle.values()]
@@ -64,7 +58,12 @@ def landing_dates(bundle: Mapping[str, DataFrame]) -> list[str]:
 
 
 def apply_batches(
-    spark: SparkSession, bundle: Mapping[str, DataFrame], state_root: str, first: str, last: str
+    spark: SparkSession,
+    bundle: Mapping[str, DataFrame],
+    state_root: str,
+    first: str,
+    last: str,
+    buckets: int | None = None,
 ) -> int:
     """Validate and merge the batches landed from `first` to `last` (dates, inclusive) and commit them."""
     # Bounds on landed_at itself, so that Parquet statistics skip other days.
@@ -77,31 +76,30 @@ def apply_batches(
     validated = run.validated
     # The merge, the quarantine, the counts and the children all read one written copy.
     validated.flagged.transform(lambda name, df: written(df, f"validated-{name}"))
-    latest = {
-        name: latest_per_key(validated.valid(name).drop(*DELIVERY_COLUMNS), DATASETS[name].key, [BATCH])
-        for name in map(source_dataset, LOAD_ORDER)
-        if name in validated.names()
-    }
-    batch = {t: conform_table(t, latest[source_dataset(t)]) for t in LOAD_ORDER if source_dataset(t) in latest}
-    merged = merge_operational(spark, previous, batch)
-    pending = PendingVersion(spark, state_root)
-    # A table without valid rows in these batches keeps the folder that it has.
-    changed = {name for name in latest if not validated.valid(name).isEmpty()}
-    for table in LOAD_ORDER:
-        if source_dataset(table) in changed or table not in previous:
-            pending.write(table, merged[table])
-    for name in CHILDREN:
-        loaded = LOADED.format(name)
-        if name in changed or loaded not in previous:
-            pending.write(loaded, newest_batches(latest[name], DATASETS[name].key, previous.get(loaded)))
-    # Quarantine and quality counts keep the batch date as a column, sorted,
-    # so Parquet statistics prune a batch's rows without a folder per day.
-    for name in validated.names():
-        quarantine, rejected = QUARANTINE.format(name), validated.invalid(name)
-        if quarantine not in previous or not rejected.isEmpty():
-            pending.append(quarantine, rejected.sortWithinPartitions(BATCH))
-    pending.append("quality", dataset_counts(validated, BATCH).coalesce(1).sortWithinPartitions(BATCH, "dataset"))
-    return pending.commit({"first_batch": first, "last_batch": last})
+    pending = PendingVersion(spark, state_root, buckets)
+    with temporary_copies(spark):
+        for table in LOAD_ORDER:
+            name = source_dataset(table)
+            # A table without valid rows in these batches stays as it is.
+            if name in validated.names() and not validated.valid(name).isEmpty():
+                latest = latest_per_key(validated.valid(name).drop(*DELIVERY_COLUMNS), DATASETS[name].key, [BATCH])
+                latest = written(latest, f"latest-{name}")
+                pending.merge(table, conform_table(table, latest), PRIMARY_KEYS[table])
+                if name in CHILDREN:
+                    pending.merge(LOADED.format(name), latest.select(*DATASETS[name].key, BATCH), DATASETS[name].key)
+            elif table not in previous:
+                pending.merge(table, empty_table(spark, table), PRIMARY_KEYS[table])
+                if name in CHILDREN:
+                    keys = validated.valid(name).select(*DATASETS[name].key, BATCH).limit(0)
+                    pending.merge(LOADED.format(name), keys, DATASETS[name].key)
+        # Quarantine and quality counts keep the batch date as a column, sorted,
+        # so Parquet statistics prune a batch's rows without a folder per day.
+        for name in validated.names():
+            quarantine, rejected = QUARANTINE.format(name), validated.invalid(name)
+            if quarantine not in previous or not rejected.isEmpty():
+                pending.append(quarantine, rejected.sortWithinPartitions(BATCH))
+        pending.append("quality", dataset_counts(validated, BATCH).coalesce(1).sortWithinPartitions(BATCH, "dataset"))
+        return pending.commit({"first_batch": first, "last_batch": last})
 
 
 def incremental_load_by_delivery(
@@ -110,22 +108,22 @@ def incremental_load_by_delivery(
     state_root: str,
     batches_per_commit: int | None = None,
     max_commits: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Apply every landing day not yet committed, in date order; return the operational orders.
 
     batches_per_commit: landing days per commit (all pending days when None).
     max_commits: stop after this many commits (None runs to the end); a
     later call resumes after the last committed day.
+    buckets: see PendingVersion; a day that replaces few rows writes few buckets again.
     """
     done = last_committed_batch(spark, state_root)
     pending = [d for d in landing_dates(bundle) if done is None or d > done]
     size = batches_per_commit or max(len(pending), 1)
     groups = [pending[i : i + size] for i in range(0, len(pending), size)]
     for group in groups[: max_commits if max_commits is not None else len(groups)]:
-        apply_batches(spark, bundle, state_root, group[0], group[-1])
+        apply_batches(spark, bundle, state_root, group[0], group[-1], buckets)
     state = read_committed(spark, state_root)
     if "orders" not in state:
-        from ordermart.plans.warehouse import empty_table
-
         return empty_table(spark, "orders")
     return state["orders"]

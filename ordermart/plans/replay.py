@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.conform import PRIMARY_KEYS, conform_table
 from ordermart.operators.joins import flag_matches
-from ordermart.operators.merge import upsert_by_key
 from ordermart.operators.quality import REFERENTIAL, SELLER_INTEGRITY
-from ordermart.plans.incremental import BATCH, CHILDREN, LOADED, QUARANTINE, last_committed_batch, newest_batches
+from ordermart.plans.incremental import BATCH, CHILDREN, LOADED, QUARANTINE, last_committed_batch
 from ordermart.sinks.versions import PendingVersion, read_committed
-from ordermart.sinks.working import written
+from ordermart.sinks.working import temporary_copies, written
 from ordermart.specs import DATASETS
 
 # Per dataset, the tables that must hold its parents, by the key column that both share.
@@ -34,6 +33,11 @@ PARENTS: dict[str, dict[str, str]] = {
 OUTCOMES = ("recovered", "superseded", "waiting")
 
 
+def newest_batches(rows: DataFrame, key: Sequence[str], known: DataFrame) -> DataFrame:
+    """The newest batch of every key over rows and the batches known before."""
+    return rows.select(*key, BATCH).unionByName(known).groupBy(*key).agg(F.max(BATCH).alias(BATCH))
+
+
 def judge(
     rows: DataFrame, key: Sequence[str], parents: Mapping[str, DataFrame], loaded: DataFrame
 ) -> DataFrame:
@@ -63,24 +67,26 @@ def replay_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
     tables = read_committed(spark, state_root)
     pending = PendingVersion(spark, state_root)
     report = []
-    for name in CHILDREN:
-        quarantine, loaded = QUARANTINE.format(name), LOADED.format(name)
-        if quarantine not in tables:
-            report.append((name, 0, 0, 0, 0))
-            continue
-        key = DATASETS[name].key
-        orphaned = F.forall("failed_rules", lambda rule: rule.isin(REFERENTIAL, SELLER_INTEGRITY))
-        parents = {column: tables[table] for column, table in PARENTS[name].items()}
-        judged = written(judge(tables[quarantine].where(orphaned), key, parents, tables[loaded]), f"replayed-{name}")
-        rows = {r["outcome"]: r["count"] for r in judged.groupBy("outcome").count().collect()}
-        report.append((name, sum(rows.values()), *[rows.get(outcome, 0) for outcome in OUTCOMES]))
-        if "recovered" not in rows:
-            continue
-        recovered = judged.where("outcome = 'recovered'")
-        kept = tables[quarantine].where(~orphaned).unionByName(judged.where("outcome <> 'recovered'").drop("outcome"))
-        tables[name] = pending.write(name, upsert_by_key(tables[name], conform_table(name, recovered), PRIMARY_KEYS[name]))
-        pending.write(loaded, newest_batches(recovered, key, tables[loaded]))
-        pending.write(quarantine, kept.sortWithinPartitions(BATCH))
-    if any(recovered for _, _, recovered, _, _ in report):
-        pending.commit({"last_batch": last_committed_batch(spark, state_root)})
+    with temporary_copies(spark):
+        for name in CHILDREN:
+            quarantine, loaded = QUARANTINE.format(name), LOADED.format(name)
+            if quarantine not in tables:
+                report.append((name, 0, 0, 0, 0))
+                continue
+            key = DATASETS[name].key
+            orphaned = F.forall("failed_rules", lambda rule: rule.isin(REFERENTIAL, SELLER_INTEGRITY))
+            parents = {column: tables[table] for column, table in PARENTS[name].items()}
+            judged = written(judge(tables[quarantine].where(orphaned), key, parents, tables[loaded]), f"replayed-{name}")
+            rows = {r["outcome"]: r["count"] for r in judged.groupBy("outcome").count().collect()}
+            report.append((name, sum(rows.values()), *[rows.get(outcome, 0) for outcome in OUTCOMES]))
+            if "recovered" not in rows:
+                continue
+            recovered = judged.where("outcome = 'recovered'")
+            kept = tables[quarantine].where(~orphaned).unionByName(judged.where("outcome <> 'recovered'").drop("outcome"))
+            pending.merge(name, conform_table(name, recovered), PRIMARY_KEYS[name])
+            pending.merge(loaded, recovered.select(*key, BATCH), key)
+            tables[name] = pending.read(name)
+            pending.write(quarantine, kept.sortWithinPartitions(BATCH))
+        if any(recovered for _, _, recovered, _, _ in report):
+            pending.commit({"last_batch": last_committed_batch(spark, state_root)})
     return spark.createDataFrame(report, "dataset string, candidates long, recovered long, superseded long, waiting long")

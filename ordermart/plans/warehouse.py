@@ -15,29 +15,35 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.concurrent import together
 from ordermart.lazy import LazyMap
 from ordermart.operators.audit import constraint_gate
 from ordermart.operators.conform import LOAD_ORDER, OPERATIONAL_SCHEMAS, PRIMARY_KEYS, conform_table, source_dataset
-from ordermart.operators.merge import upsert_by_key
+from ordermart.operators.joins import null_safe_join
+from ordermart.operators.keys import assign_surrogate_keys
 from ordermart.operators.star import (
     DIMENSIONS,
     FACT_KEY,
+    FACT_LOOKUPS,
     PAYMENT_KEY,
     STAR_TABLES,
+    DimensionSpec,
+    affected_rows,
+    date_rows,
     fact_rows,
     payment_rows,
-    refresh_dim_date,
     refresh_dimension,
     sale_lines,
 )
 from ordermart.plans.processing import ProcessedRun, process_bundle
-from ordermart.sinks.versions import PendingVersion, read_committed
-from ordermart.sinks.working import written
+from ordermart.sinks.versions import PendingVersion, changed_since, commit_record, committed_version, read_committed
+from ordermart.sinks.working import temporary_copies, written
 from ordermart.sources.landing import read_landing
 
 log = logging.getLogger(__name__)
@@ -66,25 +72,6 @@ def conformed_batch(valid: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {table: conform_table(table, valid[source_dataset(table)]) for table in LOAD_ORDER if source_dataset(table) in valid}
 
 
-def merge_operational(
-    spark: SparkSession, previous: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """All eight operational tables after upserting the batch into the previous state."""
-    merged = {}
-    for table in LOAD_ORDER:
-        before = previous.get(table)
-        incoming = batch.get(table)
-        if before is None and incoming is None:
-            merged[table] = empty_table(spark, table)
-        elif before is None:
-            merged[table] = incoming
-        elif incoming is None:
-            merged[table] = before
-        else:
-            merged[table] = upsert_by_key(before, incoming, PRIMARY_KEYS[table])
-    return merged
-
-
 @dataclass
 class Warehouse:
     run: ProcessedRun
@@ -113,7 +100,7 @@ def build_warehouse(spark: SparkSession, landing_root: str) -> Warehouse:
     star: LazyMap[DataFrame] = LazyMap()
     for spec in DIMENSIONS:
         star.define(spec.table, lambda s=spec: refresh_dimension(operational[s.source], None, s))
-    star.define("dim_date", lambda: refresh_dim_date(operational["orders"], None))
+    star.define("dim_date", lambda: date_rows(operational["orders"]))
     star.define("sale_lines", lambda: sale_lines(operational, star))
     star.define("fact_order_item", lambda: written(fact_rows(operational, star), "fact"))
     star.define("fact_payment", lambda: payment_rows(operational, star))
@@ -125,70 +112,96 @@ def load_operational(
     valid: Mapping[str, DataFrame],
     operational_root: str,
     enforce_constraints: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge validated tables into the operational tables by key, all or nothing.
 
     valid: the valid processed tables by dataset name (see read_processed).
     Tables are merged in load order; a table without valid rows is skipped.
-    The merged tables are written to a pending version and audited by the
-    constraint gate; only a clean audit commits them (or any audit, when
-    enforce_constraints is False).  Raises LoadRefused after a refused audit,
-    leaving the previous version readable.  Loading the same input twice
-    leaves the same state as loading it once.  Returns table_name and
-    rows_submitted per merged table.
+    Only the buckets in which rows are replaced are written again (buckets:
+    see PendingVersion).  The constraint gate audits the merged state; only a
+    clean audit commits it (or any audit, when enforce_constraints is False).
+    Raises LoadRefused after a refused audit, leaving the previous version
+    readable.  Loading the same input twice leaves the same state as loading it
+    once.  Returns table_name and rows_submitted per merged table.
     """
     batch = conformed_batch(valid)
-    submitted = {table: df.count() for table, df in batch.items()}
+    submitted = together({table: df.count for table, df in batch.items()})
     batch = {table: df for table, df in batch.items() if submitted[table] > 0}
-    previous = read_committed(spark, operational_root)
-    merged = merge_operational(spark, previous, batch)
-    pending = PendingVersion(spark, operational_root)
-    state = {}
-    for table in LOAD_ORDER:
-        if table in batch or table not in pending.tables:
-            state[table] = pending.write(table, merged[table])
+    pending = PendingVersion(spark, operational_root, buckets)
+    with temporary_copies(spark):
+        added = together(
+            {
+                table: partial(pending.merge, table, batch.get(table, empty_table(spark, table)), PRIMARY_KEYS[table])
+                for table in LOAD_ORDER
+                if table in batch or table not in pending.tables
+            }
+        )
+        incoming = {source_dataset(t): valid[source_dataset(t)] for t in batch}
+        if commit_record(spark, operational_root).get("violations", 0):
+            gate = constraint_gate({table: pending.read(table) for table in LOAD_ORDER}, incoming)
         else:
-            state[table] = spark.read.parquet(pending.tables[table])
-    incoming = {source_dataset(t): valid[source_dataset(t)] for t in batch}
-    violations = [
-        (r["table_name"], r["constraint_name"], r["violations"]) for r in constraint_gate(state, incoming).collect()
-    ]
+            gate = constraint_gate(added, incoming, pending.near)
+        violations = [(r["table_name"], r["constraint_name"], r["violations"]) for r in gate.collect()]
     if violations and enforce_constraints:
         for table, constraint, count in violations:
             log.warning("constraint %s on %s: %d violations", constraint, table, count)
         raise LoadRefused(violations)
-    pending.commit({"rows_submitted": {t: submitted[t] for t in batch}})
+    pending.commit({"rows_submitted": {t: submitted[t] for t in batch}, "violations": len(violations)})
     schema = "table_name string, rows_submitted bigint"
     return spark.createDataFrame([(t, submitted[t]) for t in LOAD_ORDER if t in batch], schema)
 
 
-def refresh_star_schema(spark: SparkSession, operational_root: str, star_root: str) -> DataFrame:
+def refresh_star_schema(
+    spark: SparkSession, operational_root: str, star_root: str, buckets: int | None = None
+) -> DataFrame:
     """Build or refresh the five dimensions and both facts from the committed operational tables.
 
     Surrogate keys are assigned to new natural keys only and attributes are
-    overwritten; all tables are published together.  Returns the row counts
+    overwritten; all tables are published together.  After the first refresh
+    only the operational rows that have changed since the last one are looked
+    up again, with the fact rows that depend on them.  Returns the row counts
     of the dimensions and the item-grain fact.
     """
     operational = read_committed(spark, operational_root)
     if not operational:
         operational = {t: empty_table(spark, t) for t in LOAD_ORDER}
+    version = committed_version(spark, operational_root)
     previous = read_committed(spark, star_root)
-    pending = PendingVersion(spark, star_root)
-    # Dimensions first: the fact is built from the written dimensions.
-    tables = {
-        spec.table: pending.write(spec.table, refresh_dimension(operational[spec.source], previous.get(spec.table), spec))
-        for spec in DIMENSIONS
-    }
-    tables["dim_date"] = pending.write("dim_date", refresh_dim_date(operational["orders"], previous.get("dim_date")))
-    facts = {"fact_order_item": (fact_rows, FACT_KEY), "fact_payment": (payment_rows, PAYMENT_KEY)}
-    for name, (rows, key) in facts.items():
-        fact = rows(operational, tables)
-        if name in previous:
-            fact = upsert_by_key(previous[name], fact, list(key))
-        tables[name] = pending.write(name, fact)
-    pending.commit()
-    counts = [tables[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name in STAR_TABLES]
-    result = counts[0]
-    for frame in counts[1:]:
-        result = result.unionByName(frame)
-    return result
+    last = commit_record(spark, star_root)
+    seen = last.get("operational_version") if last.get("operational_root") == operational_root else None
+    pending = PendingVersion(spark, star_root, buckets)
+    with temporary_copies(spark):
+        changed = {table: changed_since(spark, operational_root, seen, table) for table in LOAD_ORDER}
+        if any(rows is None for rows in changed.values()):
+            changed = None
+        else:
+            # A row that changed twice counts once, as it is now.
+            now = {table: null_safe_join(operational[table], rows, PRIMARY_KEYS[table], "left_semi") for table, rows in changed.items()}
+            changed = together({table: partial(written, rows, f"changed-{table}") for table, rows in now.items()})
+        source = operational if changed is None else changed
+
+        def refresh(spec: DimensionSpec) -> DataFrame:
+            keyed = assign_surrogate_keys(source[spec.source], previous.get(spec.table), spec.natural_key, spec.key_col)
+            return pending.merge(spec.table, keyed, [spec.natural_key])
+
+        added = together(
+            {spec.table: partial(refresh, spec) for spec in DIMENSIONS}
+            | {"dim_date": partial(pending.merge, "dim_date", date_rows(source["orders"]), ["date_key"])}
+        )
+        dims = {name: pending.read(name) for name in STAR_TABLES if name.startswith("dim_")}
+        items, payments = operational["order_items"], operational["payments"]
+        if changed is not None:
+            moved = {table: null_safe_join(added[table], previous[table], columns, "left_anti") for table, columns in FACT_LOOKUPS.items()}
+            items, payments = affected_rows(operational, changed, dims, moved)
+        facts = {
+            "fact_order_item": (fact_rows({**operational, "order_items": items}, dims), FACT_KEY),
+            "fact_payment": (payment_rows({**operational, "payments": payments}, dims), PAYMENT_KEY),
+        }
+        together({name: partial(pending.merge, name, rows, key) for name, (rows, key) in facts.items()})
+    pending.commit({"operational_root": operational_root, "operational_version": version})
+    counts = [
+        pending.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name in STAR_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)

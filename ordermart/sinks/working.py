@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.session import new_folder
+from ordermart.sinks.fs import delete_folder
+
+#: The copies made within the temporary_copies() block that the current thread is in.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
@@ -14,5 +22,25 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     often the copy is read and whichever executors are lost meanwhile.
     """
     path = new_folder(df.sparkSession, purpose)
+    temporary = _temporary.get()
+    if temporary is not None:
+        temporary.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Delete the working copies made within the block when it ends, also by an error.
+
+    For jobs whose results are written elsewhere: a DataFrame that still reads
+    such a copy cannot be used after the block.
+    """
+    paths: list[str] = []
+    before = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for path in paths:
+            delete_folder(spark, path)

@@ -2,8 +2,8 @@
 
 A streaming aggregation in update mode emits, per micro-batch, the new
 value of every key whose aggregate changed.  The sink merges those rows
-into the table by key (new rows replace old ones) and commits a new table
-version that records the micro-batch id.  A micro-batch replayed after a
+into the table by key (new rows replace old ones, and only their buckets are
+written again) and commits a new table version that records the micro-batch id.  A micro-batch replayed after a
 restart is recognised by its id and skipped, and because emitted rows are
 whole aggregates the merge is idempotent anyway: nothing is lost or counted
 twice.
@@ -15,8 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators.merge import upsert_by_key
 from ordermart.sinks.versions import PendingVersion, commit_record, read_committed
+from ordermart.sinks.working import temporary_copies
 
 TABLE = "table"
 
@@ -32,10 +32,9 @@ def merge_into_table(root: str, key: Sequence[str]):
         spark = batch.sparkSession
         if batch_id <= last_batch_id(spark, root):
             return
-        previous = read_committed(spark, root).get(TABLE)
-        merged = batch if previous is None else upsert_by_key(previous, batch.select(*previous.columns), list(key))
         pending = PendingVersion(spark, root)
-        pending.write(TABLE, merged)
+        with temporary_copies(spark):
+            pending.merge(TABLE, batch, key)
         pending.commit({"batch_id": batch_id})
 
     return merge

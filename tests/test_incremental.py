@@ -75,7 +75,7 @@ def state(spark, bundle, tmp_path_factory, request):
     orders = incremental_load_by_delivery(spark, bundle, root, batches_per_commit=request.param)
     assert statuses(orders) == {"o1": "shipped", "o4": "shipped"}
     # No payment was valid after the first load, so its table was written once.
-    assert committed_tables(spark, root)["payments"] == f"{root}/v1/payments"
+    assert committed_tables(spark, root)["payments"]["folders"] == {}
     return root
 
 
