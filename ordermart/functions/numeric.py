@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermart.functions.text import _col, normalize_text
+from ordermart.functions.text import trimmed_match
 
 # A plain decimal number: optional sign, digits with an optional fractional
 # part (a leading or trailing point is allowed), optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-# Exact intermediate type for integer parsing: 20 integer digits cover the
-# 64-bit range and 18 fractional digits decide whether a value is whole.
-_EXACT = "decimal(38,18)"
-
-
-def _plain(c: Column) -> Column:
-    return normalize_text(c)
+_INFINITE = float("inf")
 
 
 def coerce_numeric(c: Column | str) -> Column:
@@ -27,18 +21,27 @@ def coerce_numeric(c: Column | str) -> Column:
     null: null tokens, '', inf, NaN, 1d, 12,50, thousands separators.  A
     decimal too large for a double is null as well.
     """
-    t = _plain(_col(c))
-    d = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    parsed = trimmed_match(c, PLAIN_DECIMAL).try_cast("double")
+    return F.nullif(F.nullif(parsed, F.lit(_INFINITE)), F.lit(-_INFINITE))
+
+
+def _other_whole_number(c: Column | str) -> Column:
+    """The integer written with an exponent or without digits before the point, if its value is whole."""
+    text = trimmed_match(c, PLAIN_DECIMAL)
+    digits = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9.]*)", 1), r"\.", "")
+    significant = F.rtrim(digits, F.lit("0"))
+    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1)) - (F.length(digits) - F.length(significant))
+    exponent = F.when(text.contains("e") | text.contains("E"), F.regexp_extract(text, r"[eE](.*)$", 1).try_cast("int")).otherwise(0)
+    whole = text.try_cast("decimal(38,0)").try_cast("long")
+    return F.when((significant == "") & (text != ""), F.lit(0).cast("long")).when(decimals <= exponent, whole)
 
 
 def coerce_integer(c: Column | str) -> Column:
     """A 64-bit integer when the field is a plain decimal with a whole value, else null.
 
-    1.0 is 1, ' 7 ' is 7, 01310 is 1310, 1e2 is 100; 1.5, x, inf and '' are
-    null, as is a whole value outside the 64-bit range.  The decision is made
-    on the exact decimal value, not on a rounded double.
+    1.0 is 1, ' 7 ' is 7, 01310 is 1310, 1e2 is 100; 1.5, 1e-20, x, inf and ''
+    are null, as is a whole value outside the 64-bit range.  The decision is
+    made on the digits, not on a rounded number.
     """
-    t = _plain(_col(c))
-    exact = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(_EXACT))
-    return F.when(exact == F.floor(exact), exact.try_cast("long"))
+    digits = trimmed_match(c, r"[+-]?[0-9]+", r"\.?0*")
+    return F.coalesce(digits.try_cast("long"), _other_whole_number(c))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermart.functions.text import _col, normalize_text
+from ordermart.functions.text import _col, trimmed_match
 
 # ISO date, optionally followed by one space or T and a time of day with an
 # optional fraction of one to six digits.
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+ISO_TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -22,8 +22,7 @@ def coerce_timestamp(c: Column | str) -> Column:
     Impossible dates or times (30 February, hour 25), day-first forms, tokens
     and blanks are null.
     """
-    t = normalize_text(_col(c))
-    return F.when(t.rlike(ISO_TIMESTAMP), t.try_cast("timestamp_ntz"))
+    return trimmed_match(c, ISO_TIMESTAMP).try_cast("timestamp_ntz")
 
 
 def _micros_of_day(c: Column) -> Column:

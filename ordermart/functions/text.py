@@ -41,3 +41,12 @@ def normalize_text(c: Column | str) -> Column:
     """
     c = _col(c).cast("string")
     return F.when(~c.isin(*NULL_TOKENS), F.btrim(c, F.lit(WHITESPACE)))
+
+
+def trimmed_match(c: Column | str, pattern: str, ending: str = "") -> Column:
+    """The part of a field that matches the pattern, where nothing but white space and the ending is around it, else ''.
+
+    For fields whose pattern excludes the null tokens: one pass over the text,
+    where normalising first and testing afterwards would take several.
+    """
+    return F.regexp_extract(_col(c).cast("string"), f"^[{WHITESPACE}]*({pattern}){ending}[{WHITESPACE}]*$", 1)

@@ -5,16 +5,16 @@ of its latitudes and of its longitudes, taken separately, and the first
 non-null city and state in delivery order, each chosen on its own.
 
 One zip prefix can hold a large share of all points, so nothing here gathers
-a zip's points into one task.  Medians are found by rank over a global range
-partitioning of (zip, value), which splits a hot zip across many tasks;
-first values use min_by, which combines partial results on the map side.
+a zip's points into one task.  Medians are found by counting values in ever
+smaller cells, first values by min_by; both combine on the map side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.sinks.working import written
@@ -44,52 +44,58 @@ def complete_points(points: DataFrame) -> DataFrame:
     return points.where(_complete(points))
 
 
-def exact_median(
-    points: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Exact median of value_col per group: the middle value, or the mean of the two middle values.
-
-    Null values are ignored.  The values are range-partitioned and sorted by
-    (group, value), so a large group spans several partitions.  Each
-    partition reports, per group, how many values it holds and where they
-    start; a running count over these small blocks gives every block its
-    first rank, and the one or two values at the median ranks are picked by
-    their position.  Only one row per (partition, group) and two per group
-    ever move after the sort.
+def exact_medians(points: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str], most: int = 1_000_000) -> DataFrame:
+    """Exact median of each value column per group: the middle value, or the mean of the two middle values.
+
+    Null values and groups are left out.  Values are rounded to a cell and counted per
+    cell, which combines on the map side; the counts tell in which cell a middle
+    value lies, at which rank.  Only the values of those cells are looked at
+    again, in finer cells while any of them holds more than `most` values.  So no
+    group is gathered or sorted as a whole, however large it is.
     """
-    group_cols = list(group_cols)
-    spark = points.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = points.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
-    indexed = (
-        values.repartitionByRange(parts, *group_cols, value_col)
-        .sortWithinPartitions(*group_cols, value_col)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    # Each use of a range partitioning samples its limits anew, so ranks and values must come from one copy.
-    indexed = written(indexed, "ranked")
-    blocks = indexed.groupBy("_part", *group_cols).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")
-    )
-    in_group = Window.partitionBy(*group_cols)
-    blocks = blocks.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum("_cnt").over(in_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).withColumn("_n", F.sum("_cnt").over(in_group))
-    ranks = F.array_distinct(F.array(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1).cast("array<long>"))
-    targets = (
-        blocks.withColumn("_rank", F.explode(ranks))
-        .where((F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_cnt")))
-        .select((F.col("_first") + F.col("_rank") - F.col("_before") - 1).alias("_pos"))
-    )
-    picked = indexed.join(targets, "_pos", "left_semi")
-    return picked.groupBy(*group_cols).agg(F.avg(value_col).alias(value_col))
+    by = [*group_cols, "_column"]
+    values = points.select(*group_cols, F.explode(F.create_map(*chain(*[(F.lit(c), F.col(c)) for c in value_cols]))).alias("_column", "_value"))
+    values = values.where(F.col("_value").isNotNull())
+    scale = _FIRST_SCALE
+    # Two rows per group and column at most; written, so that the points are not counted again for each use.
+    middles = written(_middle_cells(values.groupBy(*by, _cell(scale)).agg(F.count(F.lit(1)).alias("_n")), by), "middle-cells")
+    while scale < _LAST_SCALE and (middles.agg(F.max("_n")).first()[0] or 0) > most:
+        finer = _in_cells(values, middles, by, scale).groupBy(*by, "_middle", "_rank", _cell(scale * _FINER)).agg(F.count(F.lit(1)).alias("_n"))
+        scale *= _FINER
+        middles = written(_middle_cells(finer, by), "middle-cells")
+    counted = _in_cells(values, middles, by, scale).groupBy(*by, "_middle", "_rank", F.col("_value").alias("_cell")).agg(F.count(F.lit(1)).alias("_n"))
+    found = _middle_cells(counted, by).groupBy(*by).agg(F.avg("_cell").alias("_median"))
+    return found.groupBy(*group_cols).agg(*[F.max(F.when(F.col("_column") == c, F.col("_median"))).alias(c) for c in value_cols])
+
+
+# Cells per unit: about 100 m for coordinates at first, then a thousandth of that each time.
+_FIRST_SCALE, _FINER, _LAST_SCALE = 1e3, 1e3, 1e12
+
+
+def _cell(scale: float) -> Column:
+    return F.rint(F.col("_value") * scale).alias("_cell")
+
+
+def _middle_cells(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The cells that hold the one or two middle values of each group, with _rank, the value's place in its cell.
+
+    counts has _cell and _n; when it is about the cells of earlier middle
+    values, it also has _middle (which of the two) and the _rank looked for.
+    """
+    searched = [*by, "_middle", "_rank"] if "_rank" in counts.columns else by
+    upto = Window.partitionBy(*searched).orderBy("_cell")
+    counts = counts.withColumn("_before", F.sum("_n").over(upto) - F.col("_n"))
+    if searched == by:
+        total = F.sum("_n").over(Window.partitionBy(*by))
+        ranks = F.array_distinct(F.array(F.floor((total + 1) / 2), F.floor(total / 2) + 1))
+        counts = counts.withColumn("_ranks", ranks).select("*", F.posexplode("_ranks").alias("_middle", "_rank")).drop("_ranks")
+    inside = (F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_n"))
+    return counts.where(inside).select(*by, "_middle", "_cell", (F.col("_rank") - F.col("_before")).alias("_rank"), "_n")
+
+
+def _in_cells(values: DataFrame, middles: DataFrame, by: Sequence[str], scale: float) -> DataFrame:
+    """The values that lie in the cells of middles, with the rank that is looked for there."""
+    return values.withColumn("_cell", _cell(scale)).join(middles.drop("_n"), [*by, "_cell"]).drop("_cell")
 
 
 def approx_median(points: DataFrame, group_cols: Sequence[str], value_col: str, accuracy: int = 1000) -> DataFrame:
@@ -136,11 +142,8 @@ def curate_geolocation(
     group_cols = list(group_cols)
     kept = complete_points(points)
     if approximate:
-        lat = approx_median(kept, group_cols, LAT, accuracy)
-        lng = approx_median(kept, group_cols, LNG, accuracy)
+        medians = approx_median(kept, group_cols, LAT, accuracy).join(approx_median(kept, group_cols, LNG, accuracy), group_cols)
     else:
-        lat = exact_median(kept, group_cols, LAT)
-        lng = exact_median(kept, group_cols, LNG)
-    names = first_non_null(kept, group_cols)
-    curated = names.join(lat, group_cols, "left").join(lng, group_cols, "left")
+        medians = exact_medians(kept, group_cols, [LAT, LNG])
+    curated = first_non_null(kept, group_cols).join(medians, group_cols, "left")
     return curated.select(*group_cols, LAT, LNG, CITY, STATE, "points")

@@ -13,11 +13,11 @@ Two ways to build it:
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,12 +137,17 @@ def load_operational(
                 if table in batch or table not in pending.tables
             }
         )
-        incoming = {source_dataset(t): valid[source_dataset(t)] for t in batch}
         if commit_record(spark, operational_root).get("violations", 0):
-            gate = constraint_gate({table: pending.read(table) for table in LOAD_ORDER}, incoming)
+            audited = {table: pending.read(table) for table in LOAD_ORDER}
         else:
-            gate = constraint_gate(added, incoming, pending.near)
-        violations = [(r["table_name"], r["constraint_name"], r["violations"]) for r in gate.collect()]
+            audited = added
+
+        def audit(table: str) -> list[Row]:
+            incoming = {source_dataset(table): valid[source_dataset(table)]} if table in batch else {}
+            return constraint_gate({table: audited[table]}, incoming, pending.near).collect()
+
+        found = together({table: partial(audit, table) for table in audited})
+        violations = [(r["table_name"], r["constraint_name"], r["violations"]) for rows in found.values() for r in rows]
     if violations and enforce_constraints:
         for table, constraint, count in violations:
             log.warning("constraint %s on %s: %d violations", constraint, table, count)
@@ -198,7 +203,11 @@ def refresh_star_schema(
             "fact_order_item": (fact_rows({**operational, "order_items": items}, dims), FACT_KEY),
             "fact_payment": (payment_rows({**operational, "payments": payments}, dims), PAYMENT_KEY),
         }
-        together({name: partial(pending.merge, name, rows, key) for name, (rows, key) in facts.items()})
+
+        def merge_fact(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+            return pending.merge(name, written(rows, name) if name in previous else rows, key)
+
+        together({name: partial(merge_fact, name, rows, key) for name, (rows, key) in facts.items()})
     pending.commit({"operational_root": operational_root, "operational_version": version})
     counts = [
         pending.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")

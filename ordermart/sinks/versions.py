@@ -21,15 +21,17 @@ The rows under `added/` are also the list of changes between two versions.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.operators.joins import null_safe_join
+from ordermart.operators.joins import null_safe_condition, null_safe_join
 from ordermart.sinks.fs import exists, list_names, read_text, write_text
-from ordermart.sinks.working import written
 
 COMMIT_FILE = "_COMMITTED"
 BUCKET = "key_bucket"
@@ -152,40 +154,40 @@ class PendingVersion:
 
         New keys are inserted, a known key takes the batch's row, nulls
         included, and nothing is deleted.  Null equals null in keys.  The batch
-        must hold each key at most once.  A batch without anything new leaves
-        the table as it is.
+        must hold each key at most once, and is read twice.  A batch without
+        anything new leaves the table as it is.
         """
         key = list(key)
         entry = self.tables.get(name)
         if entry is None:
             entry = {"key": key, "buckets": self.buckets, "schema": json.loads(batch.schema.json()), "folders": {}}
-        schema = StructType.fromJson(entry["schema"])
-        batch = batch.select(*schema.names).withColumn(BUCKET, key_bucket(key, entry["buckets"]))
-        if not entry["folders"]:
-            added = self._write_buckets(f"{name}/added", batch)
-            entry = {**entry, "folders": added}
+        columns = [field["name"] for field in entry["schema"]["fields"]]
+        batch = batch.select(*columns).withColumn(BUCKET, key_bucket(key, entry["buckets"]))
+        replaced: set[int] = set()
+        if entry["folders"]:
+            touched = null_safe_join(read_entry(self.spark, entry, _numbers(batch)), batch, key, "left_semi")
+            known = touched.select(*[F.col(c).alias(f"_known_{c}") for c in columns], F.lit(True).alias("_known"))
+            batch = batch.join(known, null_safe_condition(batch, known, [(c, f"_known_{c}") for c in key]), "left")
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in columns])
+            batch = batch.where(F.col("_known").isNull() | ~same)
+            seen = Observation()
+            batch = batch.observe(seen, F.collect_set(F.when(F.col("_known"), F.col(BUCKET))).alias("buckets"))
+            added = self._write_buckets(f"{name}/added", batch.select(*columns, BUCKET))
+            replaced = set(seen.get["buckets"]) if added else replaced
         else:
-            batch = written(batch, f"batch-{name.replace('/', '-')}")
-            touched = read_entry(self.spark, entry, _numbers(batch)).withColumn(BUCKET, key_bucket(key, entry["buckets"]))
-            known = written(null_safe_join(touched, batch, key, "left_semi"), f"known-{name.replace('/', '-')}")
-            added = self._write_buckets(f"{name}/added", null_safe_join(batch, known, schema.names, "left_anti"))
-            entry = {**entry, "folders": self._replace(name, entry, added, known)}
-        self.tables[name] = entry
+            added = self._write_buckets(f"{name}/added", batch)
+        self.tables[name] = {**entry, "folders": self._replace(name, entry, added, replaced)}
         self.added[name] = added
         return read_entry(self.spark, {**entry, "folders": added})
 
-    def _replace(self, name: str, entry: dict, added: dict[str, list[int]], known: DataFrame) -> dict[str, list[int]]:
-        """The folders of a keyed table after its rows with the keys of added have been left out, and added put in."""
-        new = read_entry(self.spark, {**entry, "folders": added})
-        held: dict[int, int] = {}
-        for numbers in entry["folders"].values():
-            for number in numbers:
-                held[number] = held.get(number, 0) + 1
-        again = set(_numbers(null_safe_join(known, new, entry["key"], "left_semi")))
-        again |= {number for numbers in added.values() for number in numbers if held.get(number, 0) >= MOST_FOLDERS}
+    def _replace(self, name: str, entry: dict, added: dict[str, list[int]], replaced: set[int]) -> dict[str, list[int]]:
+        """The folders of a keyed table with added put in, and its rows with the same keys left out of the buckets replaced."""
+        held = Counter(number for numbers in entry["folders"].values() for number in numbers)
+        again = replaced | {number for numbers in added.values() for number in numbers if held[number] >= MOST_FOLDERS}
         folders = {folder: [n for n in numbers if n not in again] for folder, numbers in entry["folders"].items()}
         if again:
             before = read_entry(self.spark, entry, again).withColumn(BUCKET, key_bucket(entry["key"], entry["buckets"]))
+            new = read_entry(self.spark, {**entry, "folders": added})
             folders |= self._write_buckets(f"{name}/kept", null_safe_join(before, new, entry["key"], "left_anti"))
         return {folder: numbers for folder, numbers in (folders | added).items() if numbers}
 

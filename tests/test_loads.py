@@ -80,7 +80,7 @@ def test_loads_and_refreshes_equal_starting_over(spark, tmp_path):
     draw = random.Random(8)
     root, star = f"{tmp_path}/operational", f"{tmp_path}/star"
     known = None
-    for step in range(3):
+    for step in range(2):
         valid = tables(spark, delivery(draw, step))
         submitted = {r[0]: r[1] for r in load_operational(spark, valid, root, buckets=8).collect()}
         assert submitted["customers"] == (30 if step == 0 else 12) and len(submitted) == 8

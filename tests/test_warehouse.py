@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.functions.temporal import days_between
-from ordermart.operators.geolocation import LAT, ZIP, complete_points, exact_median
+from ordermart.operators.geolocation import LAT, LNG, ZIP, complete_points, exact_medians
 from ordermart.operators.cleaning import CLEANERS
 from ordermart.operators.keys import assign_surrogate_keys
 from ordermart.plans import jobs
@@ -49,11 +49,18 @@ def test_fact_keys_are_those_of_the_dimensions(warehouse):
     assert matched.count() == fact.count() > 0
 
 
-def test_medians_equal_sparks_own(spark, folder, exchange_reuse):
+@pytest.mark.parametrize("most", [1_000_000, 1])
+def test_medians_equal_sparks_own(spark, folder, exchange_reuse, most):
     points = complete_points(CLEANERS["geolocation"](spark.read.parquet(f"{folder}/raw_geolocation.parquet")))
-    got = {r[ZIP]: r[LAT] for r in exact_median(points, [ZIP], LAT).collect()}
-    want = {r[ZIP]: r["m"] for r in points.groupBy(ZIP).agg(F.median(LAT).alias("m")).collect()}
-    assert got.keys() == want.keys() and all(abs(got[z] - want[z]) < 1e-9 for z in want)
+    got = {tuple(r) for r in exact_medians(points, [ZIP], [LAT, LNG], most).collect()}
+    assert got == {tuple(r) for r in points.groupBy(ZIP).agg(F.median(LAT), F.median(LNG)).collect()} != set()
+
+
+def test_medians_of_odd_values(spark):
+    rows = [("a", x, None) for x in (1e300, -1e300, 0.1, 0.1, 0.3, None)] + [("b", 2.5, -0.0), ("b", 2.5000001, 7.0), (None, 1.0, 1.0), ("c", None, None)]
+    points = spark.createDataFrame(rows, "zip string, x double, y double").repartition(4)
+    got = {r[0]: (r[1], r[2]) for r in exact_medians(points, ["zip"], ["x", "y"], 1).collect()}
+    assert got == {"a": (0.1, None), "b": ((2.5 + 2.5000001) / 2, 3.5)}
 
 
 def test_location_revenue_counts_every_fact_row(spark, folder, warehouse):
