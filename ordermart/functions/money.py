@@ -49,3 +49,16 @@ def exact_mean(total: Column, count: Column, total_scale: int = 0, scale: int =
     """
     whole = (total * F.lit(10**total_scale)).cast("decimal(38,0)")
     return round_ratio(whole, count.cast("decimal(38,0)") * F.lit(10**total_scale), scale, precision)
+
+
+def sum_any_order(c: Column | str) -> Column:
+    """The sum of doubles as a double, the same in whatever order Spark adds them up.
+
+    Amounts below 10^15 are added as exact decimals; sums of larger ones are
+    added to that at the end, and may differ in the last digits.
+    """
+    c = _col(c)
+    exact = F.when(F.abs(c) < 1e15, c.cast("decimal(38,12)"))
+    large = F.sum(F.when(exact.isNull(), c))
+    small = F.sum(exact).cast("double")
+    return F.when(large.isNull(), small).otherwise(F.coalesce(small, F.lit(0.0)) + large)

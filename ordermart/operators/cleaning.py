@@ -22,6 +22,7 @@ from ordermart.functions import (
     normalize_text,
     null_tokens_to_null,
 )
+from ordermart.functions.money import sum_any_order
 from ordermart.specs import DELIVERY_COLUMNS
 
 ORDER_TIMESTAMPS: tuple[str, ...] = (
@@ -224,17 +225,15 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     Copies and rows rejected later count; lines with a null total add
     nothing; an order without lines gets 0.0, and orders with a null id
-    receive the lines with a null order id.  The sum is taken in exact
-    decimals and converted once, so it does not depend on row order or
-    partitioning.  The items are pre-aggregated per order before the join.
+    receive the lines with a null order id.  The items are pre-aggregated per order before the join.
     """
     totals = (
         line_total(items)
         .groupBy("order_id")
-        .agg(F.sum(F.col("line_total").try_cast("decimal(38,12)")).alias("_order_total"))
+        .agg(sum_any_order("line_total").alias("_order_total"))
         .withColumnRenamed("order_id", "_total_order_id")
     )
     joined = orders.join(totals, orders["order_id"].eqNullSafe(totals["_total_order_id"]), "left")
     return joined.withColumn(
-        "order_total", F.coalesce(F.col("_order_total").cast("double"), F.lit(0.0))
+        "order_total", F.coalesce("_order_total", F.lit(0.0))
     ).drop("_order_total", "_total_order_id")

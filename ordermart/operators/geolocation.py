@@ -147,3 +147,8 @@ def curate_geolocation(
         medians = exact_medians(kept, group_cols, [LAT, LNG])
     curated = first_non_null(kept, group_cols).join(medians, group_cols, "left")
     return curated.select(*group_cols, LAT, LNG, CITY, STATE, "points")
+
+
+def any_point(points: DataFrame) -> DataFrame:
+    """One row per zip prefix with the coordinates of some of its points: enough to count prefixes and missing values."""
+    return complete_points(points).groupBy(ZIP).agg(F.min(LAT).alias(LAT), F.min(LNG).alias(LNG))

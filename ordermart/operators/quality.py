@@ -40,19 +40,6 @@ INVALID_COORDINATES = "invalid_coordinates"
 REFERENTIAL = "referential_integrity_violations"
 SELLER_INTEGRITY = "seller_integrity_violations"
 
-# Order in which datasets are settled: parents before children.
-SETTLE_ORDER = (
-    "customers",
-    "products",
-    "sellers",
-    "category_translation",
-    "geolocation",
-    "orders",
-    "order_items",
-    "payments",
-    "reviews",
-)
-
 FLAG_PREFIX = "_dq_"
 
 
@@ -258,15 +245,19 @@ def verdict_rows(validated: ValidatedBundle, include_geolocation: bool = False)
     return reduce(DataFrame.unionByName, frames)
 
 
-def dataset_counts(validated: ValidatedBundle, batch_col: str | None = None) -> DataFrame:
+def dataset_counts(
+    validated: ValidatedBundle, batch_col: str | None = None, names: Sequence[str] | None = None
+) -> DataFrame:
     """Per dataset (and batch): rows received, invalid rows and each rule's failing rows, in one pass each.
 
+    names: the datasets to count, all by default.
+
     Wide layout: one column per rule instance, named like the rule; rules a
     dataset does not run are null.
     """
     all_rules = list(dict.fromkeys(r for n in validated.names() for r in validated.rules[n]))
     frames = []
-    for name in validated.names():
+    for name in validated.names() if names is None else names:
         df = validated.flagged[name]
         aggs = [
             F.count(F.lit(1)).alias("rows_received"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.conform import LOAD_ORDER, PRIMARY_KEYS, conform_table, source_dataset
 from ordermart.operators.merge import latest_per_key
 from ordermart.operators.quality import dataset_counts
-from ordermart.plans.processing import process_bundle
+from ordermart.plans.processing import process_bundle, write_validated
 from ordermart.plans.warehouse import empty_table
 from ordermart.sinks.versions import PendingVersion, commit_record, read_committed
 from ordermart.sinks.working import temporary_copies, written
@@ -74,10 +74,10 @@ def apply_batches(
     held = {name: previous[name].select(key) for name, key in HELD_KEYS.items() if name in previous}
     run = process_bundle(batch_bundle, batch_col=BATCH, held_keys=held)
     validated = run.validated
-    # The merge, the quarantine, the counts and the children all read one written copy.
-    validated.flagged.transform(lambda name, df: written(df, f"validated-{name}"))
     pending = PendingVersion(spark, state_root, buckets)
     with temporary_copies(spark):
+        # The merge, the quarantine, the counts and the children all read one written copy.
+        write_validated(validated)
         for table in LOAD_ORDER:
             name = source_dataset(table)
             # A table without valid rows in these batches stays as it is.

@@ -175,7 +175,7 @@ def validate_bundle(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, root: str) -> tuple[quality.ValidatedBundle, DataFrame]:
-    validated = _validated(spark, root)
+    validated = process_bundle(read_landing(spark, root), curate=geolocation.any_point).validated
     return validated, quality.dataset_counts(validated)
 
 
@@ -189,11 +189,11 @@ def _row_local_count(spark: SparkSession, root: str, output: str, rules: dict[st
 
 
 def _rule_count(spark: SparkSession, root: str, rule: str, output: str, datasets=None) -> DataFrame:
-    validated, counts = _counts(spark, root)
+    validated = process_bundle(read_landing(spark, root), curate=geolocation.any_point).validated
     present = [n for n in (datasets or validated.names()) if n in validated.names() and rule in validated.rules[n]]
     if not present:
         return spark.createDataFrame([], f"dataset string, {output} long")
-    return counts.where(F.col("dataset").isin(present)).select("dataset", F.col(rule).alias(output))
+    return quality.dataset_counts(validated, names=present).select("dataset", F.col(rule).alias(output))
 
 
 def dq_missing_ids(spark: SparkSession, root: str) -> DataFrame:

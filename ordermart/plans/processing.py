@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.concurrent import together
+from ordermart.functions.money import sum_any_order
 from ordermart.lazy import LazyMap
 from ordermart.operators.cleaning import clean_bundle, delivery_days, order_totals
 from ordermart.operators.geolocation import curate_geolocation, drop_incomplete_points
 from ordermart.operators.quality import (
-    SETTLE_ORDER,
     ValidatedBundle,
     dataset_counts,
     dataset_report,
@@ -23,6 +24,7 @@ from ordermart.operators.quality import (
 )
 from ordermart.operators.translation import translate_categories
 from ordermart.sinks.processed import mark_complete, parquet_sink, quarantine_sink, report_json_sink
+from ordermart.sinks.working import temporary_copies, written
 from ordermart.sources.landing import enforce_column_contract
 
 log = logging.getLogger(__name__)
@@ -38,7 +40,7 @@ class ProcessedRun:
     validated: ValidatedBundle
 
 
-def prepare_datasets(cleaned: Mapping[str, DataFrame]) -> LazyMap[DataFrame]:
+def prepare_datasets(cleaned: Mapping[str, DataFrame], curate: Callable[[DataFrame], DataFrame]) -> LazyMap[DataFrame]:
     """The tables validation sees: geolocation curated per zip, products translated, orders enriched.
 
     Each table's plan is built on first use.  Order totals are no rule's
@@ -47,7 +49,7 @@ def prepare_datasets(cleaned: Mapping[str, DataFrame]) -> LazyMap[DataFrame]:
     """
     prepared: LazyMap[DataFrame] = LazyMap({name: (lambda n=name: cleaned[n]) for name in cleaned})
     if "geolocation" in cleaned:
-        prepared.define("geolocation", lambda: curate_geolocation(cleaned["geolocation"]).drop("points"))
+        prepared.define("geolocation", lambda: curate(cleaned["geolocation"]).drop("points"))
     prepared.define(
         "products", lambda: translate_categories(cleaned["products"], cleaned.get("category_translation"))
     )
@@ -55,9 +57,17 @@ def prepare_datasets(cleaned: Mapping[str, DataFrame]) -> LazyMap[DataFrame]:
     return prepared
 
 
-def process_bundle(bundle: Mapping[str, DataFrame], batch_col: str | None = None, held_keys=None) -> ProcessedRun:
+def process_bundle(
+    bundle: Mapping[str, DataFrame],
+    batch_col: str | None = None,
+    held_keys: Mapping[str, DataFrame] | None = None,
+    curate: Callable[[DataFrame], DataFrame] = curate_geolocation,
+) -> ProcessedRun:
     """Contract check, cleaning, enrichment and validation of a landing bundle, as lazy plans.
 
+    curate: how points become one row per zip prefix; jobs that only count
+    rows take any_point, as they need no medians.
+
     Raises ContractError before any row is read when required columns are missing.
     """
     complete = enforce_column_contract(bundle)
@@ -67,7 +77,7 @@ def process_bundle(bundle: Mapping[str, DataFrame], batch_col: str | None = None
         return df.withColumn(batch_col, F.to_date("landed_at")) if batch_col else df
 
     cleaned: LazyMap[DataFrame] = LazyMap({name: (lambda n=name: clean(n)) for name in complete})
-    prepared = prepare_datasets(cleaned) if batch_col is None else prepare_batches(cleaned, batch_col)
+    prepared = prepare_datasets(cleaned, curate) if batch_col is None else prepare_batches(cleaned, batch_col)
     dropped = drop_incomplete_points(cleaned["geolocation"]) if "geolocation" in complete else None
     return ProcessedRun(cleaned, prepared, dropped, validate_bundle(prepared, batch_col, held_keys))
 
@@ -99,7 +109,7 @@ def prepare_batches(cleaned: Mapping[str, DataFrame], batch_col: str) -> dict[st
     prepared["products"] = products
     items = cleaned["order_items"].withColumn("line_total", F.col("price") + F.col("freight_value"))
     totals = items.groupBy(batch_col, "order_id").agg(
-        F.sum(F.col("line_total").try_cast("decimal(38,12)")).alias("_order_total")
+        sum_any_order("line_total").alias("_order_total")
     ).select(F.col(batch_col).alias("_total_batch"), F.col("order_id").alias("_total_order_id"), "_order_total")
     orders = cleaned["orders"]
     orders = orders.join(
@@ -108,13 +118,24 @@ def prepare_batches(cleaned: Mapping[str, DataFrame], batch_col: str) -> dict[st
         "left",
     )
     prepared["orders"] = delivery_days(
-        orders.withColumn("order_total", F.coalesce(F.col("_order_total").cast("double"), F.lit(0.0))).drop(
+        orders.withColumn("order_total", F.coalesce("_order_total", F.lit(0.0))).drop(
             "_order_total", "_total_batch", "_total_order_id"
         )
     )
     return prepared
 
 
+# Datasets that do not refer to each other are validated together, after those that they refer to.
+STAGES = (("customers", "products", "sellers", "category_translation", "geolocation"), ("orders",), ("order_items", "payments", "reviews"))
+
+
+def write_validated(validated: ValidatedBundle) -> None:
+    """Write a working copy of every validated dataset, which all later uses read."""
+    validated.flagged.transform(lambda name, df: written(df, f"validated-{name}"))
+    for stage in STAGES:
+        together({name: partial(validated.flagged.__getitem__, name) for name in stage if name in validated.flagged})
+
+
 def processed_columns(run: ProcessedRun, name: str) -> DataFrame:
     """The valid rows of a dataset as written to the processed layer (no delivery columns).
 
@@ -131,31 +152,32 @@ def raw_to_processed(spark: SparkSession, bundle: Mapping[str, DataFrame], run_f
     """One run over the whole input: validate and write valid tables, quarantine, side output and report.
 
     Quality status never stops the run; a missing required column stops it
-    before anything is written.  Flagged tables are persisted while the run
-    writes them, so each is computed once although metrics, both sides of
-    the split and the children's reference checks read it.  The completion
+    before anything is written.  Every validated table is written once and read
+    by the metrics, both sides of the split and the reference checks of its
+    children, so a lost executor costs no part of the cascade.  The completion
     marker is written last.  Returns one row per dataset with the values of
     the dataset report.
     """
     run = process_bundle(bundle)
     validated = run.validated
-    for name in SETTLE_ORDER:
-        if name in validated.flagged:
-            validated.flagged[name] = validated.flagged[name].persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts_path = f"{run_folder.rstrip('/')}/quality_counts.parquet"
+    folder = run_folder.rstrip("/")
+    counts_path = f"{folder}/quality_counts.parquet"
+    with temporary_copies(spark):
+        write_validated(validated)
         dataset_counts(validated).write.mode("overwrite").parquet(counts_path)
         counts = spark.read.parquet(counts_path)
         invalid = {r["dataset"]: r["invalid_rows"] for r in counts.select("dataset", "invalid_rows").collect()}
-        for name in validated.names():
+
+        def write_split(name: str) -> None:
             log.info("dataset %s: %s invalid rows", name, invalid[name])
             parquet_sink(processed_columns(run, name), run_folder, name)
             quarantine_sink(validated.invalid(name), run_folder, name, invalid[name])
+
+        writes = {name: partial(write_split, name) for name in validated.names()}
         if run.dropped_points is not None:
-            run.dropped_points.write.mode("overwrite").parquet(f"{run_folder.rstrip('/')}/side/dropped_points.parquet")
+            side = run.dropped_points.write.mode("overwrite")
+            writes["dropped_points"] = partial(side.parquet, f"{folder}/side/dropped_points.parquet")
+        together(writes)
         report_json_sink(spark, report_document(validated, counts), run_folder)
         mark_complete(spark, run_folder)
-    finally:
-        for frame in validated.flagged.values():
-            frame.unpersist()
     return dataset_report(spark.read.parquet(counts_path))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.functions.numeric import coerce_integer, coerce_numeric
 from ordermart.functions.temporal import coerce_timestamp, days_between
 from ordermart.functions.text import normalize_text
+from ordermart.operators.cleaning import order_totals
 
 
 def _one_col(spark, values, fn):
@@ -78,3 +80,18 @@ def test_days_between_is_fractional(spark):
     )
     got = [r[0] for r in df.select(days_between(coerce_timestamp("a"), coerce_timestamp("b"))).collect()]
     assert got == [1.5, -2.0, None]
+
+
+@pytest.mark.parametrize(
+    "text, value",
+    [("1e-20", None), ("1." + "0" * 30 + "1", None), ("150e-1", 15), ("155e-1", None), ("1.50E+1", 15), (".0", 0), ("0e5", 0), ("100000000000000000000e-18", 100),
+     ("9223372036854775807", 2**63 - 1), ("9223372036854775808", None), (" +7.000\x85\n", 7), ("1e99999999999", None), ("1e-99999999999", None), ("1 2", None)],
+)
+def test_integers_are_whole_to_the_last_digit(spark, text, value):
+    assert spark.createDataFrame([(text,)], "v string").select(coerce_integer("v")).first()[0] == value
+
+
+def test_order_totals_hold_very_large_lines(spark):
+    items = spark.createDataFrame([("a", 1e27, 0.0), ("a", 1.5, 0.5), ("b", 0.1, 0.0), ("b", 0.2, None), ("b", 0.2, 0.0), (None, 1e300, 1e300)], "order_id string, price double, freight_value double")
+    orders = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "order_id string")
+    assert {r[0]: r[1] for r in order_totals(orders, items).collect()} == {"a": 1e27, "b": 0.3, "c": 0.0, None: 2e300}
