@@ -14,7 +14,7 @@ gathers a conversation in one place, so one may hold any share of all rows.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import reduce
 
 import pandas as pd
@@ -40,20 +40,27 @@ _ORDER = ("turn", "is_result", "message", "nth")
 
 
 def canonical_json(value) -> str:
-    """JSON with sorted keys and without spaces; letters beyond ASCII stay as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and without spaces; letters beyond ASCII stay as they are, half a surrogate pair as its escape."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return text.encode("utf-8", "backslashreplace").decode()
 
 
-def schema_problems(value, schema: dict, at: str = "arguments") -> list[str]:
+def _is_of_type(value, kind: str) -> bool:
+    return isinstance(value, _TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
+def schema_problems(value, schema: dict, references: Container[str] = (), at: str = "arguments") -> list[str]:
     """What keeps value from fitting a JSON schema of types, properties, required, enum and items.
 
-    A string that begins with "$" stands for another call's result and fits any type.
+    "$" and one of the references stand for another call's result, which fits
+    any type; any other string is just a string.
     """
-    if isinstance(value, str) and value.startswith("$"):
+    if isinstance(value, str) and value.startswith("$") and value[1:] in references:
         return []
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        return [f"{at} is not of type {kind}"]
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_of_type(value, kind) for kind in kinds):
+        return [f"{at} is not of type {' or '.join(kinds)}"]
     if "enum" in schema and value not in schema["enum"]:
         return [f"{at} is none of the allowed values"]
     problems = []
@@ -62,11 +69,11 @@ def schema_problems(value, schema: dict, at: str = "arguments") -> list[str]:
         problems += [f"{at}.{name} is missing" for name in schema.get("required", []) if name not in value]
         for name in sorted(value):
             if name in known:
-                problems += schema_problems(value[name], known[name], f"{at}.{name}")
+                problems += schema_problems(value[name], known[name], references, f"{at}.{name}")
             elif schema.get("additionalProperties") is False:
                 problems.append(f"{at}.{name} is unknown")
     if isinstance(value, list) and "items" in schema:
-        problems += [p for i, x in enumerate(value) for p in schema_problems(x, schema["items"], f"{at}[{i}]")]
+        problems += [p for i, x in enumerate(value) for p in schema_problems(x, schema["items"], references, f"{at}[{i}]")]
     return problems
 
 
@@ -147,14 +154,17 @@ def _records(tools: dict[str, dict]):
                 if row.kind == "call":
                     record = {"type": "call", "id": row.id, "name": row.name, "arguments": row.content}
                     try:
-                        record["arguments"] = json.loads(row.content or "")
+                        arguments = json.loads(row.content or "")
+                        known = () if row.references is None else set(row.references)
+                        found = schema_problems(arguments, tools[row.name], known) if row.name in tools else ["unknown tool"]
+                        canonical_json({"arguments": arguments})
+                    except RecursionError:
+                        problems.append("arguments are nested too deeply")
                     except ValueError:
                         problems.append("arguments are not JSON")
                     else:
-                        if row.name in tools:
-                            problems += schema_problems(record["arguments"], tools[row.name])
-                        else:
-                            problems.append("unknown tool")
+                        record["arguments"] = arguments
+                        problems += found
                 elif row.kind == "result":
                     record = {"type": "result", "id": row.id, "content": row.content}
                 else:
@@ -182,7 +192,8 @@ def format_chats(spark: SparkSession, messages: DataFrame, tools: dict[str, dict
     the latest earlier call with its identifier, or to the first later one if
     there is none.  Messages without conv_id are one conversation.  A result
     without a call keeps its own turn and says so; a call without a result
-    says so; calls that wait for each other in a circle keep their own turns
+    says so; an argument "$x" is plain text where no call has the identifier x;
+    arguments that are not JSON, or nested too deeply, stay text; calls that wait for each other in a circle keep their own turns
     and say so.  Null texts are null in the JSON.  Other columns are ignored.
     """
     names = ["conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"]
@@ -206,18 +217,20 @@ def format_chats(spark: SparkSession, messages: DataFrame, tools: dict[str, dict
         F.lit(0).alias("nth"), F.lit(None).cast("long").alias("user"), F.col("text").alias("content"),
     )
     linked = written(spark, _linked(spark, calls, uses.unionByName(results)), "call-links")
-    uses = linked.where("user is not null and call is not null").select(F.col("user").alias("call"), F.col("call").alias("need"))
+    used = linked.where("user is not null and call is not null")
+    references = used.groupBy(F.col("user").alias("call")).agg(F.collect_set("id").alias("references"))
+    uses = used.select(F.col("user").alias("call"), F.col("call").alias("need"))
     results = linked.where("user is null").select("conv_id", "id", "turn", "content", "call")
     placed = written(spark, _call_places(spark, calls, uses), "calls")
 
     answered = results.where("call is not null").select("call").distinct().withColumn("answered", F.lit(True))
-    columns = ["conv_id", "turn", "nth", "depth", "step", "kind", "id", "name", "content", "problems"]
+    columns = ["conv_id", "turn", "nth", "depth", "step", "kind", "id", "name", "content", "problems", "references"]
     notes = F.concat_ws(
         "; ", F.when(F.col("answered").isNull(), "no result"), F.when(F.col("cyclic"), "calls wait for each other")
     )
-    call_rows = placed.join(answered, "call", "left").select(
+    call_rows = placed.join(answered, "call", "left").join(references, "call", "left").select(
         "conv_id", F.col("place.turn").alias("turn"), F.col("place.nth").alias("nth"), "depth", F.lit(1).alias("step"),
-        F.lit("call").alias("kind"), "id", "name", F.col("arguments").alias("content"), notes.alias("problems"),
+        F.lit("call").alias("kind"), "id", "name", F.col("arguments").alias("content"), notes.alias("problems"), "references",
     )
     result_columns = [F.lit(2).alias("step"), F.lit("result").alias("kind"), "id", F.lit(None).cast("string").alias("name"), "content"]
     result_rows = results.join(placed.select("call", "place", "depth"), "call").select(
@@ -231,7 +244,8 @@ def format_chats(spark: SparkSession, messages: DataFrame, tools: dict[str, dict
         F.lit("message").alias("kind"), F.lit(None).cast("string").alias("id"), F.col("role").alias("name"),
         F.col("text").alias("content"), F.lit("").alias("problems"),
     )
-    everything = reduce(DataFrame.unionByName, [message_rows, call_rows, result_rows, lost_rows]).select(*columns)
+    others = [message_rows, result_rows, lost_rows]
+    everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, call_rows).select(*columns)
     return map_texts(
         everything,
         _records(tools),
