@@ -2,7 +2,9 @@
 
 Rare word n-grams of the test items are the seeds: of every few neighbouring
 n-grams of an item the one with the rarest words is kept, so a copy that has
-a short stretch left unedited always holds one.  Where a training text holds
+a short stretch left unedited holds one.  An n-gram that many test items share,
+such as the opening of a question, says nothing about any of them and is no
+seed, unless an item has no others.  Where a training text holds
 a seed, the words around it are aligned with the test item (Smith-Waterman),
 which scores changed, added and missing words.
 
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -28,6 +30,8 @@ from ordermart.llm.tables import map_texts
 SEED_WORDS = 3
 #: Of so many neighbouring n-grams of an item, the rarest is a seed.
 SEED_WINDOW = 3
+#: An n-gram in more different test items than this is no seed.
+SHARED_BY = 10
 #: Least alignment score, as a share of the score of an unedited copy.
 MIN_SCORE = 0.5
 #: Characters of test items that one broadcast index covers at most, about.
@@ -66,10 +70,27 @@ def _ngram_keys(numbers: np.ndarray) -> np.ndarray:
     return keys
 
 
-def build_index(items: list[tuple[int, str | None]], word_counts: Counter | None = None) -> TestIndex:
-    """Index (item_id, text) pairs; word_counts says how common words are, by default over the given items."""
+def _ngrams(words: list[str]) -> list[str]:
+    return [" ".join(words[i : i + SEED_WORDS]) for i in range(len(words) - SEED_WORDS + 1)]
+
+
+def shared_ngrams(items: DataFrame) -> DataFrame:
+    """The n-grams that more than SHARED_BY different texts of items hold, each with the item_id of all that hold it."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held = [sorted(set(_ngrams(words_of(text)))) for text in batch["text"]]
+            yield batch.drop(columns="text").assign(ngram=held).explode("ngram").dropna(subset="ngram")
+
+    ngrams = map_texts(items.select("item_id", F.xxhash64("text").alias("text_key"), "text"), run, "item_id long, text_key long, ngram string")
+    shared = ngrams.groupBy("ngram").agg(F.countDistinct("text_key").alias("texts")).where(F.col("texts") > SHARED_BY)
+    return ngrams.join(shared, "ngram", "left_semi").select("item_id", "ngram")
+
+
+def build_index(items: list[tuple[int, str | None]], shared: Container[str] = ()) -> TestIndex:
+    """Index (item_id, text) pairs; shared holds the n-grams that are no seeds if an item has others."""
     lists = [words_of(text) for _, text in items]
-    counts = word_counts or Counter(word for words in lists for word in words)
+    counts = Counter(word for words in lists for word in words)
     index = TestIndex(np.array([i for i, _ in items], np.int64), {})
     for words in lists:
         for word in words:
@@ -83,8 +104,11 @@ def build_index(items: list[tuple[int, str | None]], word_counts: Counter | None
         common = np.log([counts[word] for word in words])
         common = np.convolve(common, np.ones(SEED_WORDS), "valid")
         size = min(SEED_WINDOW, len(common))
+        own = np.array([ngram not in shared for ngram in _ngrams(words)])
+        common = np.where(own | ~own.any(), common, np.inf)
         windows = np.lib.stride_tricks.sliding_window_view(common, size)
         chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+        chosen = chosen[np.isfinite(common[chosen])]
         keys.append(_ngram_keys(numbers)[chosen])
         owners.append(np.full(len(chosen), owner))
         places.append(chosen)
@@ -192,14 +216,17 @@ def _matches(index: TestIndex, lists: list[list[str]], min_score: float) -> Iter
         yield text, owner, *place
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str | None]]]:
-    """The test items, block by block."""
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list[tuple[int, str | None]], set[str]]]:
+    """The test items, block by block, with those of their n-grams that many items of the benchmark share."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // block_chars + 1
+    shared = shared_ngrams(items)
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
-        yield sorted((r["item_id"], r["text"]) for r in rows)
+        in_block = F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block
+        rows = items.where(in_block).distinct().collect()
+        ngrams = {r["ngram"] for r in shared.where(in_block).select("ngram").distinct().collect()}
+        yield sorted((r["item_id"], r["text"]) for r in rows), ngrams
 
 
 def find_test_items(
@@ -247,7 +274,7 @@ def find_test_items(
     schema = "doc_id long, item_id long, score double, first_word long, last_word long"
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     found = [
-        map_texts(rows, search(spark.sparkContext.broadcast(build_index(items))), schema)
-        for items in _blocks(benchmark, block_chars)
+        map_texts(rows, search(spark.sparkContext.broadcast(build_index(*block))), schema)
+        for block in _blocks(benchmark, block_chars)
     ]
     return reduce(DataFrame.unionByName, found)
