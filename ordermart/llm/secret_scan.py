@@ -3,7 +3,7 @@
 Three plain patterns find assigned credentials, access keys and long
 hexadecimal strings.  Beside them, every long unbroken token is read by two
 character Markov models, one trained on random strings and one on ordinary
-identifiers; a token that the first explains better by a wide enough
+identifiers made of the words of all texts; a token that the first explains better by a wide enough
 log-likelihood ratio is reported as random.
 """
 
@@ -23,8 +23,8 @@ from ordermart.llm.tables import map_texts
 #: Kinds of findings, in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "random")
 
-#: Documents whose words teach the identifier model, about.
-SAMPLE_DOCUMENTS = 1000
+#: Share of each character's followers that both models leave to followers they have not seen.
+UNSEEN = 0.01
 
 #: Least mean log-likelihood ratio per character of a random string.
 MIN_RATIO = 0.5
@@ -35,11 +35,20 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_WORD = re.compile(r"[A-Za-z]{2,}")
 
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _CODES = np.full(128, len(_ALPHABET), np.int64)
 _CODES[[ord(c) for c in _ALPHABET]] = np.arange(len(_ALPHABET))
+_SIZE = len(_ALPHABET) + 1
+
+#: The letters come first in _ALPHABET, lower case before upper case; here every other byte has the code _OTHER.
+_OTHER = 52
+_LETTERS = np.full(256, _OTHER, np.uint16)
+_LETTERS[:128] = np.minimum(_CODES, _OTHER)
+_LOWER = np.arange(_OTHER) % 26
+_UPPER = _LOWER + 26
+#: Letter pairs counted at once.
+_BLOCK = 1_000_000
 
 
 def _codes(text: str) -> np.ndarray:
@@ -58,37 +67,88 @@ class RandomnessModel:
         return float(self.ratios[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
 
 
-def train(samples: Iterable[tuple[str, bool]]) -> RandomnessModel:
-    """Train both Markov models on (token, is_random) pairs of ASCII tokens."""
-    size = len(_ALPHABET) + 1
-    counts = np.full((2, size, size), 0.05)
-    for token, is_random in samples:
+def _followers(tokens: Iterable[str]) -> np.ndarray:
+    """How often each character follows each other one in ASCII tokens."""
+    counts = np.zeros((_SIZE, _SIZE))
+    for token in tokens:
         codes = _codes(token)
-        np.add.at(counts[int(is_random)], (codes[:-1], codes[1:]), 1.0)
-    chances = np.log(counts / counts.sum(axis=2, keepdims=True))
-    return RandomnessModel(chances[1] - chances[0])
+        np.add.at(counts, (codes[:-1], codes[1:]), 1.0)
+    return counts
 
 
-def labelled_samples(texts: Iterable[str | None], seed: int = 7) -> Iterator[tuple[str, bool]]:
-    """Labelled tokens: identifiers made of the texts' words and numbers, and strings drawn at random.
+def _model(ordinary: np.ndarray, random: np.ndarray) -> RandomnessModel:
+    """Compare two Markov models given by their follower counts; only the shares within a row matter, not its size."""
 
-    The identifiers join words in the usual ways (snake, kebab, camel and
-    upper case, paths); the random strings use the alphabets of common keys.
-    """
+    def chances(counts: np.ndarray) -> np.ndarray:
+        rows = counts.sum(axis=1, keepdims=True)
+        seen = np.where(rows > 0, counts / np.maximum(rows, 1), 1 / _SIZE)
+        return (1 - UNSEEN) * seen + UNSEEN / _SIZE
+
+    return RandomnessModel(np.log(chances(random)) - np.log(chances(ordinary)))
+
+
+def train(samples: Iterable[tuple[str, bool]]) -> RandomnessModel:
+    """Train both Markov models on (token, is_random) pairs of ASCII tokens."""
+    labelled = list(samples)
+    return _model(*(_followers(token for token, is_random in labelled if is_random == label) for label in (False, True)))
+
+
+def random_strings(seed: int = 7) -> Iterator[str]:
+    """Strings drawn at random from the alphabets of common keys."""
     draw = np.random.default_rng(seed)
-    words = [word for text in texts if text for word in _WORD.findall(text)] or ["value", "name", "index"]
-    styles = (
-        "_".join, "-".join, "/".join, "".join, lambda w: "_".join(w).upper(),
-        lambda w: w[0] + "".join(x.title() for x in w[1:]),
-    )
-    for first in range(0, len(words), 3):
-        yield styles[first // 3 % len(styles)](words[first : first + 3]), False
-    for number in draw.integers(10**11, 10**17, 2000).tolist():
-        yield str(number), False
-    alphabets = (_ALPHABET[:62], _ALPHABET[:64], _ALPHABET[26:62], "0123456789abcdef")
-    for alphabet in alphabets:
+    for alphabet in (_ALPHABET[:62], _ALPHABET[:64], _ALPHABET[26:62], "0123456789abcdef"):
         for row in draw.integers(0, len(alphabet), (4000, 32)):
-            yield "".join(alphabet[i] for i in row), True
+            yield "".join(alphabet[i] for i in row)
+
+
+def letter_pairs(text: str | None) -> np.ndarray:
+    """Counts of three kinds of letter pairs in the ASCII words of a text, as an array [kind, first, second].
+
+    Kind 0 are the first two letters of a word, kind 1 the later neighbours
+    in a word, and kind 2 the last letter of a word with the first of the next.
+    """
+    side = _OTHER + 1
+    codes = np.full(len(encoded := (text or "").encode()) + 2, _OTHER, np.uint16)
+    codes[1:-1] = _LETTERS[np.frombuffer(encoded, np.uint8)]
+    is_letter = codes != _OTHER
+    starts = np.flatnonzero(is_letter[1:] & ~is_letter[:-1]) + 1
+    ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:])
+
+    def table(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        cells = first * np.uint16(side) + second
+        blocks = (np.bincount(cells[at : at + _BLOCK], minlength=side * side) for at in range(0, len(cells), _BLOCK))
+        return sum(blocks, np.zeros(side * side, np.int64)).reshape(side, side)[:_OTHER, :_OTHER]
+
+    initial = table(codes[starts], codes[starts + 1])
+    return np.stack([initial, table(codes[:-1], codes[1:]) - initial, table(codes[ends[:-1]], codes[starts[1:]])])
+
+
+def identifier_followers(pairs: np.ndarray) -> np.ndarray:
+    """Follower counts of the identifiers that join the words behind letter_pairs() in the usual ways.
+
+    These are snake, kebab and path style, words run together, upper case
+    with underscores, and camel case; long numbers are ordinary too.
+    """
+    initial, later, between = pairs
+    counts = np.zeros((_SIZE, _SIZE))
+    as_is = np.arange(_OTHER)
+
+    def add(table: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+        np.add.at(counts, (first[:, None], second[None, :]), table)
+
+    for joiner, case in (("_", as_is), ("-", as_is), ("/", as_is), ("_", _UPPER)):
+        add(initial + later, case, case)
+        sign = np.array([_ALPHABET.index(joiner)])
+        add(between.sum(axis=1, keepdims=True), case, sign)
+        add(between.sum(axis=0, keepdims=True), sign, case)
+    add(initial + later, as_is, as_is)
+    add(between, as_is, as_is)
+    add(initial, _UPPER, _LOWER)
+    add(later, _LOWER, _LOWER)
+    add(between, _LOWER, _UPPER)
+    digits = slice(_ALPHABET.index("0"), _ALPHABET.index("9") + 1)
+    counts[digits, digits] += 1
+    return counts
 
 
 @dataclass(frozen=True)
@@ -129,11 +189,26 @@ def find_secrets(text: str | None, model: RandomnessModel | None = None) -> list
     return sorted(found, key=lambda f: (f.start, KINDS.index(f.kind)))
 
 
-def fit_on(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> RandomnessModel:
-    """Train the models on the words of about sample_documents documents, spread evenly by a hash of their id."""
-    share = sample_documents / max(1, docs.count())
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    return train(labelled_samples(row["text"] for row in docs.where(place < share).select("text").collect()))
+def fit_on(docs: DataFrame) -> RandomnessModel:
+    """Train the models: ordinary identifiers from the words of all texts of docs, random strings from draws.
+
+    Tasks add up the letter pairs of their texts, so that Spark brings
+    together at most 3 * 52 * 52 sums, whatever the size of docs.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((3, _OTHER, _OTHER), np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                total += letter_pairs(text)
+        cells = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cells, "pairs": total.ravel()[cells]})
+
+    sums = map_texts(docs.select("text"), run, "cell long, pairs long").groupBy("cell").agg(F.sum("pairs").alias("pairs"))
+    pairs = np.zeros(3 * _OTHER * _OTHER)
+    for row in sums.collect():
+        pairs[row["cell"]] = row["pairs"]
+    return _model(identifier_followers(pairs.reshape(3, _OTHER, _OTHER)), _followers(random_strings()))
 
 
 _FOUND = "array<struct<kind:string,start:int,end:int,value:string>>"
