@@ -1,11 +1,12 @@
 """Distributed file archive: copy files byte for byte under a target prefix, with a manifest.
 
-Files are listed with Spark's binaryFile source (only path and length are
-read at listing time), spread over tasks, and each task streams its files to
-the target with Arrow's filesystem layer, computing a SHA-256 on the way.
+Files are listed by Spark and spread over tasks; each task computes the SHA-256
+of its files and streams them to the target with Arrow's filesystem layer.
 File contents never pass through the driver, and files larger than a
 binary column can hold are copied as streams.  The target keeps each file's
-path relative to the source folder.
+path relative to the source folder.  A file that the target already holds with
+the same bytes is not written again, so a repeated archive copies only what is
+new, changed, damaged or left over from a stopped one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hashlib
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote, unquote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,7 +28,8 @@ from ordermart.session import shared_root
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MANIFEST_SCHEMA = "key string, bytes long, sha256 string"
+DIGEST_SCHEMA = "key string, bytes long, sha256 string"
+MANIFEST_SCHEMA = f"{DIGEST_SCHEMA}, copied boolean"
 CHUNK = 8 * 1024 * 1024
 
 
@@ -39,33 +42,79 @@ def _uri(path: str) -> str:
     return "file://" + path
 
 
-def _copy_partition(batches: Iterator[pd.DataFrame], source: str, target: str) -> Iterator[pd.DataFrame]:
+def filesystem_of(folder: str):
+    """Arrow's filesystem for a folder, and the folder's path there; names may hold spaces and percent signs."""
     from pyarrow import fs as pafs
 
-    src_fs, src_root = pafs.FileSystem.from_uri(source)
-    dst_fs, dst_root = pafs.FileSystem.from_uri(target)
-    src_root = src_root.rstrip("/")
+    filesystem, root = pafs.FileSystem.from_uri(quote(_uri(folder), safe="/:@"))
+    return filesystem, root.rstrip("/")
+
+
+def _below(folder: str, file: str) -> str:
+    """The path of a file relative to a folder that holds it, both as URIs or local paths."""
+    inner, outer = (re.sub("/+", "/", re.sub(r"^file:///|^[^:/]+://[^/]*/", "/", _uri(path))) for path in (file, folder))
+    return inner[len(outer.rstrip("/")) :].lstrip("/")
+
+
+def _chunks(filesystem, path: str) -> Iterator[bytes]:
+    with filesystem.open_input_stream(path) as reader:
+        while chunk := reader.read(CHUNK):
+            yield chunk
+
+
+def _digest(filesystem, path: str) -> tuple[int, str]:
+    """Size and SHA-256 of a file."""
+    size, digest = 0, hashlib.sha256()
+    for chunk in _chunks(filesystem, path):
+        size += len(chunk)
+        digest.update(chunk)
+    return size, digest.hexdigest()
+
+
+def _digest_partition(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
+    filesystem, root = filesystem_of(folder)
     for batch in batches:
-        keys, sizes, digests = [], [], []
-        for uri in batch["path"]:
-            _, path = pafs.FileSystem.from_uri(_uri(uri))
-            relative = path[len(src_root) :].lstrip("/")
-            destination = f"{dst_root.rstrip('/')}/{relative}"
-            dst_fs.create_dir(destination.rsplit("/", 1)[0], recursive=True)
-            digest = hashlib.sha256()
-            size = 0
-            with src_fs.open_input_stream(path) as reader, dst_fs.open_output_stream(destination) as writer:
-                while True:
-                    chunk = reader.read(CHUNK)
-                    if not chunk:
-                        break
-                    digest.update(chunk)
-                    writer.write(chunk)
-                    size += len(chunk)
-            keys.append(relative)
-            sizes.append(size)
-            digests.append(digest.hexdigest())
-        yield pd.DataFrame({"key": keys, "bytes": sizes, "sha256": digests})
+        keys = [_below(folder, file) for file in batch["path"]]
+        rows = [(key, *_digest(filesystem, f"{root}/{key}")) for key in keys]
+        yield pd.DataFrame(rows, columns=["key", "bytes", "sha256"])
+
+
+def _copy_partition(batches: Iterator[pd.DataFrame], source: str, target: str) -> Iterator[pd.DataFrame]:
+    src_fs, src_root = filesystem_of(source)
+    dst_fs, dst_root = filesystem_of(target)
+    for digests in _digest_partition(batches, source):
+        copied = []
+        for key, size, sha256 in digests.itertuples(index=False):
+            destination = f"{dst_root}/{key}"
+            held = dst_fs.get_file_info(destination)
+            same = held.is_file and held.size == size and _digest(dst_fs, destination)[1] == sha256
+            if not same:
+                dst_fs.create_dir(destination.rsplit("/", 1)[0], recursive=True)
+                with dst_fs.open_output_stream(destination) as writer:
+                    for chunk in _chunks(src_fs, f"{src_root}/{key}"):
+                        writer.write(chunk)
+            copied.append(not same)
+        yield digests.assign(copied=copied)
+
+
+def _listed(spark: SparkSession, folder: str, pattern: str | None, tables: Sequence[str] | None = None) -> DataFrame:
+    """The path of every file below folder, spread over tasks; with tables, only those below these entries of it.
+
+    The names come from Spark's file index, as its scans leave out empty files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern is not None:
+        files = files.option("pathGlobFilter", _case_free(pattern))
+    paths = [folder] if tables is None else [f"{folder.rstrip('/')}/{name}" for name in tables]
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    names = [(unquote(name),) for name in files.load(paths).inputFiles()]
+    return spark.createDataFrame(names, "path string").repartition(parts, "path")
+
+
+def file_digests(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """key (path relative to folder), bytes and sha256 of every file below folder that matches pattern."""
+    root = _uri(folder)
+    return _listed(spark, root, pattern).mapInPandas(lambda it: _digest_partition(it, root), DIGEST_SCHEMA)
 
 
 def archive_files(
@@ -82,21 +131,13 @@ def archive_files(
     instead, whatever their names.
 
     Returns the manifest: key (prefix plus the path relative to source),
-    bytes and sha256, one row per file.  A missing source folder is an
-    error.
+    bytes, sha256, and whether the file had to be copied, one row per file.
+    A missing source folder is an error.
     """
     source_uri = _uri(source)
     target_uri = _uri(target)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if tables is None:
-        files = files.option("pathGlobFilter", _case_free(pattern))
-    paths = [source_uri] if tables is None else [f"{source_uri.rstrip('/')}/{name}" for name in tables]
-    listing = files.load(paths).select("path", "length")
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = listing.repartition(parts, "path")
-    manifest = spread.select("path").mapInPandas(
-        lambda it: _copy_partition(it, source_uri, target_uri), MANIFEST_SCHEMA
-    )
+    listing = _listed(spark, source_uri, pattern if tables is None else None, tables)
+    manifest = listing.mapInPandas(lambda it: _copy_partition(it, source_uri, target_uri), MANIFEST_SCHEMA)
     if prefix:
         manifest = manifest.withColumn("key", F.concat(F.lit(prefix.rstrip("/") + "/"), "key"))
     # Copying is a side effect: run it exactly once, into a reliable checkpoint.
