@@ -148,6 +148,15 @@ def processed_columns(run: ProcessedRun, name: str) -> DataFrame:
     return order_totals(rows, run.cleaned["order_items"]).select(columns)
 
 
+def _counts_path(run_folder: str) -> str:
+    return f"{run_folder.rstrip('/')}/quality_counts.parquet"
+
+
+def written_report(spark: SparkSession, run_folder: str) -> DataFrame:
+    """The dataset report of a processed run folder."""
+    return dataset_report(spark.read.parquet(_counts_path(run_folder)))
+
+
 def raw_to_processed(spark: SparkSession, bundle: Mapping[str, DataFrame], run_folder: str) -> DataFrame:
     """One run over the whole input: validate and write valid tables, quarantine, side output and report.
 
@@ -161,7 +170,7 @@ def raw_to_processed(spark: SparkSession, bundle: Mapping[str, DataFrame], run_f
     run = process_bundle(bundle)
     validated = run.validated
     folder = run_folder.rstrip("/")
-    counts_path = f"{folder}/quality_counts.parquet"
+    counts_path = _counts_path(run_folder)
     with temporary_copies(spark):
         write_validated(validated)
         dataset_counts(validated).write.mode("overwrite").parquet(counts_path)
@@ -180,4 +189,4 @@ def raw_to_processed(spark: SparkSession, bundle: Mapping[str, DataFrame], run_f
         together(writes)
         report_json_sink(spark, report_document(validated, counts), run_folder)
         mark_complete(spark, run_folder)
-    return dataset_report(spark.read.parquet(counts_path))
+    return written_report(spark, run_folder)
