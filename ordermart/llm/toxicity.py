@@ -9,9 +9,11 @@ transducers then rewrite and weigh the symbols of a clause:
 - reported speech takes most weight from what somebody else is said to have
   said,
 - target adds weight to an insult near a person who is addressed or named,
-- threat adds weight to harm that is announced against a person.
+- threat adds weight to harm that is announced against a person ("will hurt
+  him", "vais te frapper"), not to "will beat the record".
 
-They are composed into one machine, which reads every clause once.  A text's
+They are composed into one machine, which reads every clause once.  Where the
+verb of reported speech follows its quotation, it is read first.  A text's
 score grows with the weight of its clauses, not with isolated words.
 """
 
@@ -98,13 +100,40 @@ def _memory(reach: int, opener: int, rewrite: dict[int, tuple[int, float]]) -> T
     return Transducer(step)
 
 
+def _threat(reach: int, weight: float) -> Transducer:
+    """Weighs harm up to reach words after an intent, if a target stands between them or in the two words after it.
+
+    States: 0; 1 to reach, the words left for the harm; the same plus reach
+    once a target was named; then the words left for a target after the harm.
+    """
+    step = {}
+    for state in range(2 * reach + 3):
+        named, awaits = reach < state <= 2 * reach, state > 2 * reach
+        left = state - 2 * reach if awaits else state - reach if named else state
+        base = 2 * reach if awaits else reach if named else 0
+        for symbol in SYMBOLS:
+            following, more = base + left - 1 if left > 1 else 0, 0.0
+            if symbol == INTENT:
+                following = reach
+            elif symbol == TARGET and awaits:
+                following, more = 0, weight
+            elif symbol == TARGET and left > 1:
+                following = reach + left - 1
+            elif symbol == HARM and named:
+                following, more = 0, weight
+            elif symbol == HARM and left and not awaits:
+                following = 2 * reach + 2
+            step[state, symbol] = (following, symbol, more)
+    return Transducer(step)
+
+
 @cache
 def clause_grammar() -> Transducer:
     """The composed machine: negation, then reported speech, then target and threat, then plain weights."""
     negation = _memory(3, NEGATION, {INSULT: (MILD, 0.0), HARM: (OTHER, 0.0)})
     report = _memory(12, REPORT, {INSULT: (MILD, 0.0), HARM: (OTHER, 0.0)})
     target = _memory(4, TARGET, {INSULT: (INSULT, 0.5)})
-    threat = _memory(5, INTENT, {HARM: (HARM, 1.5)})
+    threat = _threat(5, 1.5)
     plain = {INSULT: 1.0, MILD: 0.2}
     weights = Transducer({(0, symbol): (0, symbol, plain.get(symbol, 0.0)) for symbol in SYMBOLS})
     return reduce(Transducer.then, [negation, report, target, threat, weights])
@@ -143,6 +172,10 @@ class ToxicityModel:
         symbols = list(map(known.__getitem__, tokens))
         if INSULT not in symbols and HARM not in symbols:
             return 0.0
+        if REPORT in symbols:
+            # The same words in another order, so their symbols are known.
+            tokens = _TOKEN.findall(_report_first(text.lower()))
+            symbols = list(map(known.__getitem__, tokens))
         total, start = 0.0, 0
         for end in [*(i for i, t in enumerate(tokens) if t in ".!?;:\n"), len(tokens)]:
             clause = symbols[start:end]
@@ -165,6 +198,18 @@ def _word_lists() -> dict[int, frozenset[str]]:
     return {symbol: frozenset(words.split()) for symbol, words in WORDS.items()}
 
 
+@cache
+def _reported_quotation() -> re.Pattern:
+    """A quotation, and a verb of reported speech at most two words after it."""
+    verbs = "|".join(sorted(_word_lists()[REPORT]))
+    return re.compile(rf"""(["“„«][^"“”„«»]*["”“»])([\s,]*(?:\w+\s+){{0,2}}(?:{verbs})\b)""")
+
+
+def _report_first(text: str) -> str:
+    """A lower-case text with the verbs of reported speech before the quotations that they follow."""
+    return _reported_quotation().sub(r"\2 \1", text)
+
+
 def _stems(word: str) -> list[str]:
     return [word[:n] for n in _STEM_LENGTHS if n <= len(word)]
 
