@@ -1,9 +1,9 @@
 """Distributed file archive: copy files byte for byte under a target prefix, with a manifest.
 
-Files are listed by Spark and spread over tasks; each task computes the SHA-256
-of its files and streams them to the target with Arrow's filesystem layer.
-File contents never pass through the driver, and files larger than a
-binary column can hold are copied as streams.  The target keeps each file's
+Tasks list the folders, level by level, and share out the files; each task
+computes the SHA-256 of its files and streams them to the target with Arrow's
+filesystem layer.  Neither file lists nor contents pass through the driver, and
+files larger than a binary column can hold are copied as streams.  The target keeps each file's
 path relative to the source folder.  A file that the target already holds with
 the same bytes is not written again, so a repeated archive copies only what is
 new, changed, damaged or left over from a stopped one.
@@ -15,7 +15,9 @@ import hashlib
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote, unquote
+from fnmatch import fnmatchcase
+from functools import reduce
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.session import shared_root
+from ordermart.sinks.working import temporary_copies, written
 
 # Tasks run this module's copy function; ship it by value so executors need
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ENTRY_SCHEMA = "key string, is_file boolean"
 DIGEST_SCHEMA = "key string, bytes long, sha256 string"
 MANIFEST_SCHEMA = f"{DIGEST_SCHEMA}, copied boolean"
 CHUNK = 8 * 1024 * 1024
@@ -50,12 +54,6 @@ def filesystem_of(folder: str):
     return filesystem, root.rstrip("/")
 
 
-def _below(folder: str, file: str) -> str:
-    """The path of a file relative to a folder that holds it, both as URIs or local paths."""
-    inner, outer = (re.sub("/+", "/", re.sub(r"^file:///|^[^:/]+://[^/]*/", "/", _uri(path))) for path in (file, folder))
-    return inner[len(outer.rstrip("/")) :].lstrip("/")
-
-
 def _chunks(filesystem, path: str) -> Iterator[bytes]:
     with filesystem.open_input_stream(path) as reader:
         while chunk := reader.read(CHUNK):
@@ -74,8 +72,7 @@ def _digest(filesystem, path: str) -> tuple[int, str]:
 def _digest_partition(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
     filesystem, root = filesystem_of(folder)
     for batch in batches:
-        keys = [_below(folder, file) for file in batch["path"]]
-        rows = [(key, *_digest(filesystem, f"{root}/{key}")) for key in keys]
+        rows = [(key, *_digest(filesystem, f"{root}/{key}")) for key in batch["key"]]
         yield pd.DataFrame(rows, columns=["key", "bytes", "sha256"])
 
 
@@ -97,18 +94,49 @@ def _copy_partition(batches: Iterator[pd.DataFrame], source: str, target: str) -
         yield digests.assign(copied=copied)
 
 
-def _listed(spark: SparkSession, folder: str, pattern: str | None, tables: Sequence[str] | None = None) -> DataFrame:
-    """The path of every file below folder, spread over tasks; with tables, only those below these entries of it.
+def _hidden(name: str) -> bool:
+    """True for the names that Spark's readers skip, such as markers, checksums and unfinished copies."""
+    if name.startswith(("_metadata", "_common_metadata")):
+        return False
+    return name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)
+
+
+def _named_like(name: str, pattern: str) -> bool:
+    """True when a file name matches a glob in any letter case; {a,b} stands for either."""
+    if choice := re.search(r"\{([^{}]*)\}", pattern):
+        before, after = pattern[: choice.start()], pattern[choice.end() :]
+        return any(_named_like(name, before + part + after) for part in choice[1].split(","))
+    return fnmatchcase(name.lower(), pattern.lower())
 
-    The names come from Spark's file index, as its scans leave out empty files.
+
+def _entries(batches: Iterator[pd.DataFrame], folder: str, pattern: str) -> Iterator[pd.DataFrame]:
+    """The folders and matching files directly below every folder given by its path relative to `folder`."""
+    from pyarrow import fs as pafs
+
+    filesystem, root = filesystem_of(folder)
+    for batch in batches:
+        for key in batch["key"]:
+            found = filesystem.get_file_info(pafs.FileSelector(f"{root}/{key}".rstrip("/")))
+            seen = [e for e in found if not _hidden(e.base_name) and (not e.is_file or _named_like(e.base_name, pattern))]
+            rows = [(f"{key}/{e.base_name}".lstrip("/"), e.is_file) for e in seen]
+            yield pd.DataFrame(rows, columns=["key", "is_file"])
+
+
+def _listed(spark: SparkSession, folder: str, pattern: str, tables: Sequence[str] | None = None) -> DataFrame:
+    """The key of every file below folder that matches pattern, spread over tasks; with tables, only those below these entries of it.
+
+    Each level of folders is listed by tasks, so that millions of files reach no single process.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if pattern is not None:
-        files = files.option("pathGlobFilter", _case_free(pattern))
-    paths = [folder] if tables is None else [f"{folder.rstrip('/')}/{name}" for name in tables]
+    filesystem, root = filesystem_of(folder)
+    starts = [(name, filesystem.get_file_info(f"{root}/{name}".rstrip("/"))) for name in ([""] if tables is None else tables)]
+    if missing := [info.path for _, info in starts if info.type.name == "NotFound"]:
+        raise FileNotFoundError(f"nothing to archive or compare at {', '.join(missing)}")
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    names = [(unquote(name),) for name in files.load(paths).inputFiles()]
-    return spark.createDataFrame(names, "path string").repartition(parts, "path")
+    levels = [spark.createDataFrame([(name, info.is_file) for name, info in starts], ENTRY_SCHEMA)]
+    while not (folders := levels[-1].where("NOT is_file")).isEmpty():
+        below = folders.repartition(parts, "key").mapInPandas(lambda it: _entries(it, folder, pattern), ENTRY_SCHEMA)
+        levels.append(written(below, "file-list"))
+    return reduce(DataFrame.unionByName, levels).where("is_file").select("key").repartition(parts, "key")
 
 
 def file_digests(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -136,15 +164,11 @@ def archive_files(
     """
     source_uri = _uri(source)
     target_uri = _uri(target)
-    listing = _listed(spark, source_uri, pattern if tables is None else None, tables)
-    manifest = listing.mapInPandas(lambda it: _copy_partition(it, source_uri, target_uri), MANIFEST_SCHEMA)
-    if prefix:
-        manifest = manifest.withColumn("key", F.concat(F.lit(prefix.rstrip("/") + "/"), "key"))
-    # Copying is a side effect: run it exactly once, into a reliable checkpoint.
     shared_root(spark)
-    return manifest.checkpoint(eager=True)
-
-
-def _case_free(pattern: str) -> str:
-    """A glob matching the pattern in any letter case (e.g. *.csv also matches X.CSV)."""
-    return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in pattern)
+    with temporary_copies(spark):
+        listing = _listed(spark, source_uri, pattern if tables is None else "*", tables)
+        manifest = listing.mapInPandas(lambda it: _copy_partition(it, source_uri, target_uri), MANIFEST_SCHEMA)
+        if prefix:
+            manifest = manifest.withColumn("key", F.concat(F.lit(prefix.rstrip("/") + "/"), "key"))
+        # Copying is a side effect: run it exactly once, into a reliable checkpoint.
+        return manifest.checkpoint(eager=True)

@@ -3,7 +3,7 @@
 from pathlib import Path
 
 from ordermart.plans.publication import verify_publication
-from ordermart.sinks.archive import archive_files
+from ordermart.sinks.archive import archive_files, file_digests
 from ordermart.specs import DATASETS
 
 FILES = {"orders/a b.csv": b"1,2\n", "orders/day=1%2F2/x.csv": b"", "reviews/r.CSV": b"\x00\xff" * 50, "sellers/s.csv": b"s"}
@@ -54,3 +54,12 @@ def test_damaged_lost_and_stray_copies_are_found(spark, tmp_path):
         "reviews/r.CSV": "altered", "sellers/s.csv": "missing", "orders/stray.csv": "unexpected", "other/x": "unexpected",
     }
     assert (content(source), content(target)) == before
+
+
+def test_folders_are_listed_by_tasks_and_hidden_files_are_left_out(spark, tmp_path, monkeypatch):
+    names = [f"orders/day={n}/part {n}.csv" for n in range(60)]
+    write(tmp_path, dict.fromkeys([*names, "orders/_SUCCESS", ".hidden/x.csv", "top.CSV", "notes.txt"], b"x"))
+    # Spark's file index would gather the status of every file in the driver.
+    monkeypatch.setattr(type(spark.range(1)), "inputFiles", None)
+    got = [r["key"] for r in file_digests(spark, str(tmp_path), "*.{csv,tsv}").collect()]
+    assert sorted(got) == sorted([*names, "top.CSV"])
