@@ -135,9 +135,10 @@ def curate_geolocation(
 ) -> DataFrame:
     """One row per zip prefix: median latitude and longitude, first city and state, point count.
 
-    `points` are cleaned points; incomplete ones are excluded here (see
-    drop_incomplete_points for the side output).  Copies count as separate
-    points.  With approximate=True the medians come from percentile_approx.
+    `points` are cleaned points, read several times: pass a written copy where
+    parsing them again costs more than reading it.  Incomplete ones are excluded
+    here (see drop_incomplete_points for the side output).  Copies count as
+    separate points.  With approximate=True the medians come from percentile_approx.
     """
     group_cols = list(group_cols)
     kept = complete_points(points)

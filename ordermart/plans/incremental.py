@@ -72,10 +72,9 @@ def apply_batches(
     batch_bundle = {name: df.where(in_range) for name, df in bundle.items()}
     previous = read_committed(spark, state_root)
     held = {name: previous[name].select(key) for name, key in HELD_KEYS.items() if name in previous}
-    run = process_bundle(batch_bundle, batch_col=BATCH, held_keys=held)
-    validated = run.validated
     pending = PendingVersion(spark, state_root, buckets)
     with temporary_copies(spark):
+        validated = process_bundle(batch_bundle, batch_col=BATCH, held_keys=held).validated
         # The merge, the quarantine, the counts and the children all read one written copy.
         write_validated(validated)
         for table in LOAD_ORDER:

@@ -142,7 +142,7 @@ def curate_geolocation(spark: SparkSession, root: str) -> DataFrame:
 
     The points set aside are written beside it, under curated/<run>/dropped_points.parquet.
     """
-    points = _cleaned(spark, root, "geolocation")
+    points = written(_cleaned(spark, root, "geolocation"), "points")
     geolocation.drop_incomplete_points(points).write.parquet(f"{new_folder(spark, 'curated')}/dropped_points.parquet")
     return geolocation.curate_geolocation(points).drop("points")
 

@@ -14,7 +14,7 @@ from ordermart.concurrent import together
 from ordermart.functions.money import sum_any_order
 from ordermart.lazy import LazyMap
 from ordermart.operators.cleaning import clean_bundle, delivery_days, order_totals
-from ordermart.operators.geolocation import curate_geolocation, drop_incomplete_points
+from ordermart.operators.geolocation import any_point, curate_geolocation, drop_incomplete_points
 from ordermart.operators.quality import (
     ValidatedBundle,
     dataset_counts,
@@ -36,9 +36,13 @@ class ProcessedRun:
 
     cleaned: dict[str, DataFrame]
     prepared: dict[str, DataFrame]
-    dropped_points: DataFrame | None
     validated: ValidatedBundle
 
+    @property
+    def dropped_points(self) -> DataFrame | None:
+        """The geolocation points set aside before curation."""
+        return drop_incomplete_points(self.cleaned["geolocation"]) if "geolocation" in self.cleaned else None
+
 
 def prepare_datasets(cleaned: Mapping[str, DataFrame], curate: Callable[[DataFrame], DataFrame]) -> LazyMap[DataFrame]:
     """The tables validation sees: geolocation curated per zip, products translated, orders enriched.
@@ -65,6 +69,8 @@ def process_bundle(
 ) -> ProcessedRun:
     """Contract check, cleaning, enrichment and validation of a landing bundle, as lazy plans.
 
+    The cleaned points are written once, when curation first asks for them.
+
     curate: how points become one row per zip prefix; jobs that only count
     rows take any_point, as they need no medians.
 
@@ -74,12 +80,13 @@ def process_bundle(
 
     def clean(name: str) -> DataFrame:
         df = clean_bundle({name: complete[name]})[name]
-        return df.withColumn(batch_col, F.to_date("landed_at")) if batch_col else df
+        df = df.withColumn(batch_col, F.to_date("landed_at")) if batch_col else df
+        # Medians need the points several times, and parsing them again costs more than reading a copy.
+        return written(df, "points") if name == "geolocation" and curate is not any_point else df
 
     cleaned: LazyMap[DataFrame] = LazyMap({name: (lambda n=name: clean(n)) for name in complete})
     prepared = prepare_datasets(cleaned, curate) if batch_col is None else prepare_batches(cleaned, batch_col)
-    dropped = drop_incomplete_points(cleaned["geolocation"]) if "geolocation" in complete else None
-    return ProcessedRun(cleaned, prepared, dropped, validate_bundle(prepared, batch_col, held_keys))
+    return ProcessedRun(cleaned, prepared, validate_bundle(prepared, batch_col, held_keys))
 
 
 def prepare_batches(cleaned: Mapping[str, DataFrame], batch_col: str) -> dict[str, DataFrame]:

@@ -11,7 +11,9 @@ from ordermart.operators.cleaning import CLEANERS
 from ordermart.operators.keys import assign_surrogate_keys
 from ordermart.plans import jobs
 from ordermart.plans.end_to_end import publish_run
+from ordermart.plans.processing import process_bundle
 from ordermart.plans.warehouse import build_warehouse
+from ordermart.sources.landing import read_landing
 from ordermart.sources.processed import read_processed
 from ordermart.specs import DATASETS
 
@@ -119,3 +121,9 @@ def test_seller_rule_without_sellers_has_no_row(spark, data_dir, tmp_path):
         if name != "sellers":
             (tmp_path / f"{spec.landing_table}.parquet").symlink_to(f"{data_dir}/sf0.001/{spec.landing_table}.parquet")
     assert jobs.dq_seller_integrity(spark, str(tmp_path)).collect() == []
+
+
+def test_raw_points_are_parsed_once_for_curation_and_the_points_set_aside(spark, folder):
+    run = process_bundle(read_landing(spark, folder))
+    for table in (run.prepared["geolocation"], run.dropped_points):
+        assert table.inputFiles() and not [file for file in table.inputFiles() if "raw_geolocation" in file]
