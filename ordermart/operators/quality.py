@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ordermart.lazy import LazyMap
 from ordermart.operators.joins import flag_matches
+from ordermart.sinks.working import written
 from ordermart.specs import DATASETS
 
 MISSING_IDS = "missing_ids"
@@ -65,9 +66,14 @@ def score_out_of_range(column: str, low: int = 1, high: int = 5) -> Column:
 
 
 def _with_duplicates(df: DataFrame, key: Sequence[str], batch: Sequence[str]) -> DataFrame:
-    """Flags every row whose (batch, key) occurs more than once; null equals null."""
+    """Flags every row whose (batch, key) occurs more than once; null equals null.
+
+    The repeated keys are few and written first: Spark then knows their size,
+    and need not shuffle the whole rows to find them.
+    """
     group = [*batch, *key]
     repeated = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).drop("_copies")
+    repeated = written(repeated, "repeated-keys")
     return flag_matches(df, repeated, [(c, c) for c in group], flag_name(DUPLICATES), null_safe=True)
 
 

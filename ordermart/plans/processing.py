@@ -53,7 +53,7 @@ def prepare_datasets(cleaned: Mapping[str, DataFrame], curate: Callable[[DataFra
     """
     prepared: LazyMap[DataFrame] = LazyMap({name: (lambda n=name: cleaned[n]) for name in cleaned})
     if "geolocation" in cleaned:
-        prepared.define("geolocation", lambda: curate(cleaned["geolocation"]).drop("points"))
+        prepared.define("geolocation", lambda: written(curate(cleaned["geolocation"]).drop("points"), "locations"))
     prepared.define(
         "products", lambda: translate_categories(cleaned["products"], cleaned.get("category_translation"))
     )
@@ -94,9 +94,8 @@ def prepare_batches(cleaned: Mapping[str, DataFrame], batch_col: str) -> dict[st
     prepared = dict(cleaned)
     prepared.pop("geolocation", None)
     if "geolocation" in cleaned:
-        prepared["geolocation"] = curate_geolocation(cleaned["geolocation"], [batch_col, "geolocation_zip_code_prefix"]).drop(
-            "points"
-        )
+        curated = curate_geolocation(cleaned["geolocation"], [batch_col, "geolocation_zip_code_prefix"])
+        prepared["geolocation"] = written(curated.drop("points"), "locations")
     products = cleaned["products"].drop("product_category_name_english")
     if "category_translation" in cleaned:
         translation = cleaned["category_translation"]

@@ -127,3 +127,10 @@ def test_raw_points_are_parsed_once_for_curation_and_the_points_set_aside(spark,
     run = process_bundle(read_landing(spark, folder))
     for table in (run.prepared["geolocation"], run.dropped_points):
         assert table.inputFiles() and not [file for file in table.inputFiles() if "raw_geolocation" in file]
+
+
+def test_rows_are_not_shuffled_to_find_few_repeated_keys(spark, folder, capsys):
+    validated = process_bundle(read_landing(spark, folder)).validated
+    validated.flagged["customers"].explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
