@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sinks.fs import exists, write_text
+from ordermart.sinks.working import COMPRESSION
 
 RUN_MARKER = "_RUN_COMPLETE"
 REPORT_FILE = "data_quality_report.json"
@@ -37,7 +38,7 @@ def parquet_sink(df: DataFrame, run: str, dataset: str) -> str:
     An empty result is still written and keeps its schema.
     """
     path = table_path(run, dataset)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
     return path
 
 
@@ -46,7 +47,7 @@ def quarantine_sink(df: DataFrame, run: str, dataset: str, invalid_rows: int) ->
     if invalid_rows <= 0:
         return None
     path = quarantine_path(run, dataset)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
     return path
 
 

@@ -32,6 +32,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.operators.joins import null_safe_condition, null_safe_join
 from ordermart.sinks.fs import exists, list_names, read_text, write_text
+from ordermart.sinks.working import COMPRESSION
 
 COMMIT_FILE = "_COMMITTED"
 BUCKET = "key_bucket"
@@ -138,14 +139,14 @@ class PendingVersion:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
         self.tables[name] = path
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add df to what the table holds, as one more folder; earlier folders are not written again."""
         path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
         before = self.tables.get(name, [])
         self.tables[name] = [*([before] if isinstance(before, str) else before), path]
 
@@ -194,7 +195,7 @@ class PendingVersion:
     def _write_buckets(self, name: str, rows: DataFrame) -> dict[str, list[int]]:
         """Write rows, each bucket into a folder of its own by one task, and return the folder with its buckets."""
         path = f"{self.folder}/{name}"
-        rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+        rows.repartition(BUCKET).write.partitionBy(BUCKET).option("compression", COMPRESSION).parquet(path)
         prefix = f"{BUCKET}="
         numbers = [int(n[len(prefix) :]) for n in list_names(self.spark, path) if n.startswith(prefix)]
         return {path: sorted(numbers)} if numbers else {}

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.session import new_folder
 from ordermart.sinks.fs import delete_folder
 
+#: Codec of the tables written here and by the other writers; ids of random hex digits take half the room of snappy's.
+COMPRESSION = "zstd"
+
 #: The copies made within the temporary_copies() block that the current thread is in.
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
@@ -25,7 +28,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     temporary = _temporary.get()
     if temporary is not None:
         temporary.append(path)
-    df.write.parquet(path)
+    df.write.option("compression", COMPRESSION).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
