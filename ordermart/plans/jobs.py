@@ -7,11 +7,12 @@ folder (spark.checkpoint.dir), in a new folder per call.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.concurrent import together
 from ordermart.functions import coerce_integer, coerce_numeric, coerce_timestamp, normalize_text
 from ordermart.operators import analysis, cleaning, geolocation, quality, reports
 from ordermart.operators.audit import constraint_gate as audit_constraints
@@ -470,8 +471,7 @@ def compare_runs(spark: SparkSession, root: str, landed_before: str = COMPARED_F
     bundle = read_landing(spark, root)
     early = {name: df.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz")) for name, df in bundle.items()}
     old, new = new_folder(spark, "processed"), new_folder(spark, "processed")
-    write_run(spark, early, old)
-    write_run(spark, bundle, new)
+    together({"old": partial(write_run, spark, early, old), "new": partial(write_run, spark, bundle, new)})
     return reduce(
         DataFrame.unionByName,
         [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from datetime import datetime
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.analysis import shipping_lanes
 from ordermart.operators.compare import compare_tables
 from ordermart.operators.history import state_history
+from ordermart.plans import jobs
 from ordermart.plans.warehouse import build_warehouse
 
 
@@ -71,3 +73,15 @@ def test_payment_fact_has_every_payment_once(spark, data_dir):
     paid = w.operational["payments"].join(sold, "order_id", "left_semi").agg(F.sum("payment_value")).first()[0]
     assert fact.join(sold, "order_id", "left_semi").agg(F.sum("payment_value")).first()[0] == paid
     fact.unpersist()
+
+
+def test_compared_runs_are_written_side_by_side(spark, data_dir, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+
+    def write_run(*_):
+        both.wait()
+        raise InterruptedError("both runs have begun")
+
+    monkeypatch.setattr(jobs, "write_run", write_run)
+    with pytest.raises(InterruptedError):
+        jobs.compare_runs(spark, f"{data_dir}/sf0.001")
