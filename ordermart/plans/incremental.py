@@ -18,10 +18,12 @@ the last committed batch, and committed batches are never applied again.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.concurrent import together
 from ordermart.operators.conform import LOAD_ORDER, PRIMARY_KEYS, conform_table, source_dataset
 from ordermart.operators.merge import latest_per_key
 from ordermart.operators.quality import dataset_counts
@@ -77,7 +79,8 @@ def apply_batches(
         validated = process_bundle(batch_bundle, batch_col=BATCH, held_keys=held).validated
         # The merge, the quarantine, the counts and the children all read one written copy.
         write_validated(validated)
-        for table in LOAD_ORDER:
+
+        def merge(table: str) -> None:
             name = source_dataset(table)
             # A table without valid rows in these batches stays as it is.
             if name in validated.names() and not validated.valid(name).isEmpty():
@@ -91,12 +94,18 @@ def apply_batches(
                 if name in CHILDREN:
                     keys = validated.valid(name).select(*DATASETS[name].key, BATCH).limit(0)
                     pending.merge(LOADED.format(name), keys, DATASETS[name].key)
+
         # Quarantine and quality counts keep the batch date as a column, sorted,
         # so Parquet statistics prune a batch's rows without a folder per day.
-        for name in validated.names():
+        def set_aside(name: str) -> None:
             quarantine, rejected = QUARANTINE.format(name), validated.invalid(name)
             if quarantine not in previous or not rejected.isEmpty():
                 pending.append(quarantine, rejected.sortWithinPartitions(BATCH))
+
+        together(
+            {table: partial(merge, table) for table in LOAD_ORDER}
+            | {QUARANTINE.format(name): partial(set_aside, name) for name in validated.names()}
+        )
         pending.append("quality", dataset_counts(validated, BATCH).coalesce(1).sortWithinPartitions(BATCH, "dataset"))
         return pending.commit({"first_batch": first, "last_batch": last})
 

@@ -10,10 +10,12 @@ published together; what a stopped replay had written is never read.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.concurrent import together
 from ordermart.operators.conform import PRIMARY_KEYS, conform_table
 from ordermart.operators.joins import flag_matches
 from ordermart.operators.quality import REFERENTIAL, SELLER_INTEGRITY
@@ -66,27 +68,30 @@ def replay_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
     """
     tables = read_committed(spark, state_root)
     pending = PendingVersion(spark, state_root)
-    report = []
     with temporary_copies(spark):
-        for name in CHILDREN:
+
+        def replay(name: str) -> tuple[str, int, int, int, int]:
             quarantine, loaded = QUARANTINE.format(name), LOADED.format(name)
             if quarantine not in tables:
-                report.append((name, 0, 0, 0, 0))
-                continue
+                return name, 0, 0, 0, 0
             key = DATASETS[name].key
             orphaned = F.forall("failed_rules", lambda rule: rule.isin(REFERENTIAL, SELLER_INTEGRITY))
             parents = {column: tables[table] for column, table in PARENTS[name].items()}
             judged = written(judge(tables[quarantine].where(orphaned), key, parents, tables[loaded]), f"replayed-{name}")
             rows = {r["outcome"]: r["count"] for r in judged.groupBy("outcome").count().collect()}
-            report.append((name, sum(rows.values()), *[rows.get(outcome, 0) for outcome in OUTCOMES]))
+            counts = name, sum(rows.values()), *[rows.get(outcome, 0) for outcome in OUTCOMES]
             if "recovered" not in rows:
-                continue
+                return counts
             recovered = judged.where("outcome = 'recovered'")
             kept = tables[quarantine].where(~orphaned).unionByName(judged.where("outcome <> 'recovered'").drop("outcome"))
             pending.merge(name, conform_table(name, recovered), PRIMARY_KEYS[name])
             pending.merge(loaded, recovered.select(*key, BATCH), key)
             tables[name] = pending.read(name)
             pending.write(quarantine, kept.sortWithinPartitions(BATCH))
+            return counts
+
+        first, *others = CHILDREN
+        report = [replay(first), *together({name: partial(replay, name) for name in others}).values()]
         if any(recovered for _, _, recovered, _, _ in report):
             pending.commit({"last_batch": last_committed_batch(spark, state_root)})
     return spark.createDataFrame(report, "dataset string, candidates long, recovered long, superseded long, waiting long")
