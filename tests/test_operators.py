@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from ordermart.operators.geolocation import curate_geolocation, exact_median, first_non_null
+from ordermart.operators.geolocation import curate_geolocation, exact_medians, first_non_null
 from ordermart.operators.keys import assign_surrogate_keys
 from ordermart.operators.merge import latest_per_key, upsert_by_key
 
@@ -70,7 +70,7 @@ def test_exact_median_with_a_hot_group_spread_over_partitions(spark):
     rows = [(1, float(v % 997) / 7.0) for v in range(5001)]
     rows += [(2, 5.0), (2, 1.0), (3, 2.0), (3, None), (4, None), (5, 3.0), (5, 3.0), (5, 9.0), (5, 1.0)]
     df = spark.createDataFrame(rows, "zip int, v double")
-    got = {r["zip"]: r["v"] for r in exact_median(df, ["zip"], "v", partitions=16).collect()}
+    got = {r["zip"]: r["v"] for r in exact_medians(df, ["zip"], ["v"], most=16).collect()}
     expected = defaultdict(list)
     for z, v in rows:
         if v is not None:
