@@ -50,3 +50,25 @@ def trimmed_match(c: Column | str, pattern: str, ending: str = "") -> Column:
     where normalising first and testing afterwards would take several.
     """
     return F.regexp_extract(_col(c).cast("string"), f"^[{WHITESPACE}]*({pattern}){ending}[{WHITESPACE}]*$", 1)
+
+
+# Longer than a packed id, so that no other text can be taken for one.
+_UNPACKED = b"\0" * 17
+
+
+def packed_id(c: Column | str) -> Column:
+    """A text as bytes that differ where texts differ, in half the room for an id of 32 hex digits.
+
+    For keys that are shuffled by the million.  A null becomes no bytes at all,
+    so packed ids compare like null-safe keys.
+    """
+    c = _col(c)
+    hex_digits = c.rlike(r"^[0-9a-f]{32}\z")
+    return F.coalesce(F.when(hex_digits, F.unhex(c)), F.concat(F.lit(_UNPACKED), c.cast("binary")), F.lit(b""))
+
+
+def unpacked_id(c: Column | str) -> Column:
+    """The text that packed_id() was given."""
+    c = _col(c)
+    text = F.substring(c, len(_UNPACKED) + 1, 2**31 - 1).cast("string")
+    return F.when(F.octet_length(c) == 16, F.lower(F.hex(c))).when(F.octet_length(c) > 0, text)

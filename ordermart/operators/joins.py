@@ -8,6 +8,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.sinks.working import written
+
+#: Sets of exceptions with no more keys than this are sent to every executor: a few hundred MB at most.
+MOST_SENT = 2_000_000
+
+
+def exceptions(keys: DataFrame, purpose: str) -> DataFrame:
+    """The keys of the rows that break a rule, ready to be looked up from a table of any size.
+
+    They are few where the data is sound.  They are written, and counted there:
+    up to MOST_SENT are sent to the rows, so that the rows need no shuffle; more
+    are joined as Spark sees fit.
+    """
+    keys = written(keys, purpose)
+    return F.broadcast(keys) if keys.count() <= MOST_SENT else keys
+
+
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     """Equality of each (left column, right column) pair where null equals null.
 

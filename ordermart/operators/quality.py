@@ -5,13 +5,15 @@ one pass over a flagged table yields the split into valid and quarantined
 rows, the failing count of every rule and the report.  Rules that compare a
 row with other rows are set-based:
 
-* duplicates: the key's copy count comes from a partially aggregated
-  group-by, joined back to the rows null-safely (a hot key is split by
-  adaptive skew-join handling instead of gathered into one window task);
-* referential integrity: a child's key is looked up among the keys of the
+* duplicates: the keys that occur more than once come from a partially
+  aggregated group-by;
+* referential integrity: a child's key must be among the keys of the
   *valid* parent rows, so rejection flows from customers to orders and on to
   items, payments and reviews, and from products and sellers to items.
 
+Both first find the keys that break the rule from the keys alone.  These are
+few, so the rows can look theirs up without being shuffled.
+
 Validity can be settled per delivery batch: with `batch_col` every rule
 compares rows of the same batch only, and a parent key also counts as valid
 for a child when a valid parent row of an earlier batch, or the table of
@@ -27,9 +29,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.text import packed_id, unpacked_id
 from ordermart.lazy import LazyMap
-from ordermart.operators.joins import flag_matches
-from ordermart.sinks.working import written
+from ordermart.operators.joins import exceptions, flag_matches
 from ordermart.specs import DATASETS
 
 MISSING_IDS = "missing_ids"
@@ -66,56 +68,49 @@ def score_out_of_range(column: str, low: int = 1, high: int = 5) -> Column:
 
 
 def _with_duplicates(df: DataFrame, key: Sequence[str], batch: Sequence[str]) -> DataFrame:
-    """Flags every row whose (batch, key) occurs more than once; null equals null.
-
-    The repeated keys are few and written first: Spark then knows their size,
-    and need not shuffle the whole rows to find them.
-    """
+    """Flags every row whose (batch, key) occurs more than once; null equals null."""
     group = [*batch, *key]
-    repeated = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).drop("_copies")
-    repeated = written(repeated, "repeated-keys")
-    return flag_matches(df, repeated, [(c, c) for c in group], flag_name(DUPLICATES), null_safe=True)
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    counted = df.select(*[packed_id(c).alias(c) if c in texts else c for c in group]).groupBy(*group).count()
+    repeated = counted.where(F.col("count") > 1).select(*[unpacked_id(c).alias(c) if c in texts else c for c in group])
+    return flag_matches(df, exceptions(repeated, "repeated-keys"), [(c, c) for c in group], flag_name(DUPLICATES), null_safe=True)
 
 
 def _valid_parent_keys(
     parent: DataFrame, parent_key: str, batch_col: str | None, held: DataFrame | None
 ) -> DataFrame:
-    """Distinct keys carried by valid parent rows, with the first batch each became valid in."""
-    valid = parent.where(F.col("valid")).where(F.col(parent_key).isNotNull() & (F.col(parent_key) != ""))
+    """Packed keys carried by valid parent rows as _key, with the first batch each became valid in as _since."""
+    named = F.col(parent_key).isNotNull() & (F.col(parent_key) != "")
+    key = packed_id(parent_key).alias("_key")
+    valid = parent.where(F.col("valid") & named)
     if batch_col is None:
-        keys = valid.select(parent_key).distinct()
-        if held is not None:
-            keys = keys.unionByName(held.select(parent_key)).distinct()
-        return keys
-    keys = valid.groupBy(parent_key).agg(F.min(batch_col).alias("_since"))
+        keys = valid.select(key)
+        return keys if held is None else keys.unionByName(held.select(key))
+    keys = valid.groupBy(key).agg(F.min(batch_col).alias("_since"))
     if held is not None:
-        earliest = held.select(parent_key, F.lit(None).cast(keys.schema["_since"].dataType).alias("_since"))
-        keys = keys.unionByName(earliest).groupBy(parent_key).agg(
+        earliest = held.select(key, F.lit(None).cast(keys.schema["_since"].dataType).alias("_since"))
+        keys = keys.unionByName(earliest).groupBy("_key").agg(
             F.when(F.count_if(F.col("_since").isNull()) > 0, F.lit(None)).otherwise(F.min("_since")).alias("_since")
         )
     return keys
 
 
-def _flag_reference(
-    child: DataFrame,
-    fk: str,
-    keys: DataFrame,
-    parent_key: str,
-    flag: str,
-    batch_col: str | None,
-) -> DataFrame:
-    """Adds `flag`: true when the child's key is not carried by a valid parent (null and '' never match)."""
-    renamed = keys.withColumnRenamed(parent_key, "_parent_key")
-    if batch_col is not None:
-        renamed = renamed.withColumnRenamed("_since", "_parent_since")
-    joined = child.join(renamed, child[fk] == renamed["_parent_key"], "left")
-    found = F.col("_parent_key").isNotNull()
+def _flag_reference(child: DataFrame, fk: str, keys: DataFrame, flag: str, batch_col: str | None) -> DataFrame:
+    """Adds `flag`: true when the child's key is not carried by a valid parent (null and '' never match).
+
+    Only keys are shuffled to find those without a parent, each once; the rows
+    then look theirs up among these few.
+    """
+    batch = [batch_col] if batch_col else []
+    named = F.col(fk).isNotNull() & (F.col(fk) != "")
+    wanted = child.where(named).select(*batch, packed_id(fk).alias("_key")).distinct()
+    found = wanted["_key"] == keys["_key"]
     if batch_col is not None:
-        found = found & (F.col("_parent_since").isNull() | (F.col("_parent_since") <= F.col(batch_col)))
-        joined = joined.withColumn(flag, ~F.coalesce(found, F.lit(False))).drop("_parent_key", "_parent_since")
-    else:
-        joined = joined.withColumn(flag, ~found).drop("_parent_key")
-    return joined
+        found = found & (keys["_since"].isNull() | (keys["_since"] <= wanted[batch_col]))
+    missing = wanted.join(keys, found, "left_anti").select(*batch, unpacked_id("_key").alias(fk))
+    pairs = [(c, c) for c in [*batch, fk]]
+    flagged = flag_matches(child, exceptions(missing, "missing-parents"), pairs, flag, null_safe=bool(batch))
+    return flagged.withColumn(flag, F.col(flag) | ~named)
 
 
 @dataclass
@@ -201,9 +196,7 @@ def validate_bundle(
 
     def orders() -> DataFrame:
         df = base("orders", {flag_name(INVALID_DATES): F.col("order_purchase_timestamp").isNull()})
-        return _flag_reference(
-            df, "customer_id", keys("customers", "customer_id"), "customer_id", flag_name(REFERENTIAL), batch_col
-        )
+        return _flag_reference(df, "customer_id", keys("customers", "customer_id"), flag_name(REFERENTIAL), batch_col)
 
     settle("orders", [MISSING_IDS, DUPLICATES, INVALID_DATES, REFERENTIAL], orders)
 
@@ -211,15 +204,13 @@ def validate_bundle(
 
     def items() -> DataFrame:
         df = base("order_items", {flag_name(NEGATIVE_AMOUNTS): negative_or_missing(["price", "freight_value"])})
-        df = _flag_reference(df, "order_id", keys("orders", "order_id"), "order_id", "_ri_order", batch_col)
-        df = _flag_reference(df, "product_id", keys("products", "product_id"), "product_id", "_ri_product", batch_col)
+        df = _flag_reference(df, "order_id", keys("orders", "order_id"), "_ri_order", batch_col)
+        df = _flag_reference(df, "product_id", keys("products", "product_id"), "_ri_product", batch_col)
         df = df.withColumn(flag_name(REFERENTIAL), F.col("_ri_order") | F.col("_ri_product")).drop(
             "_ri_order", "_ri_product"
         )
         if check_sellers:
-            df = _flag_reference(
-                df, "seller_id", keys("sellers", "seller_id"), "seller_id", flag_name(SELLER_INTEGRITY), batch_col
-            )
+            df = _flag_reference(df, "seller_id", keys("sellers", "seller_id"), flag_name(SELLER_INTEGRITY), batch_col)
         return df
 
     item_rules = [MISSING_IDS, DUPLICATES, NEGATIVE_AMOUNTS, REFERENTIAL] + ([SELLER_INTEGRITY] if check_sellers else [])
@@ -227,13 +218,13 @@ def validate_bundle(
 
     def payments() -> DataFrame:
         df = base("payments", {flag_name(NEGATIVE_AMOUNTS): negative_or_missing(["payment_value"])})
-        return _flag_reference(df, "order_id", keys("orders", "order_id"), "order_id", flag_name(REFERENTIAL), batch_col)
+        return _flag_reference(df, "order_id", keys("orders", "order_id"), flag_name(REFERENTIAL), batch_col)
 
     settle("payments", [MISSING_IDS, DUPLICATES, NEGATIVE_AMOUNTS, REFERENTIAL], payments)
 
     def reviews() -> DataFrame:
         df = base("reviews", {flag_name(INVALID_REVIEW_SCORES): score_out_of_range("review_score")})
-        return _flag_reference(df, "order_id", keys("orders", "order_id"), "order_id", flag_name(REFERENTIAL), batch_col)
+        return _flag_reference(df, "order_id", keys("orders", "order_id"), flag_name(REFERENTIAL), batch_col)
 
     settle("reviews", [MISSING_IDS, DUPLICATES, INVALID_REVIEW_SCORES, REFERENTIAL], reviews)
     return out

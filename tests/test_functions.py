@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.numeric import coerce_integer, coerce_numeric
 from ordermart.functions.temporal import coerce_timestamp, days_between
-from ordermart.functions.text import normalize_text
+from ordermart.functions.text import normalize_text, packed_id, unpacked_id
 from ordermart.operators.cleaning import order_totals
 
 
@@ -95,3 +95,12 @@ def test_order_totals_hold_very_large_lines(spark):
     items = spark.createDataFrame([("a", 1e27, 0.0), ("a", 1.5, 0.5), ("b", 0.1, 0.0), ("b", 0.2, None), ("b", 0.2, 0.0), (None, 1e300, 1e300)], "order_id string, price double, freight_value double")
     orders = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "order_id string")
     assert {r[0]: r[1] for r in order_totals(orders, items).collect()} == {"a": 1e27, "b": 0.3, "c": 0.0, None: 2e300}
+
+
+def test_packed_ids_differ_where_texts_do(spark):
+    digits = "00112233445566778899aabbccddeeff"
+    values = [digits, digits.upper(), digits + "\n", digits[:-1], bytes.fromhex("41" * 16).decode(), "41" * 16, "", " ", "é", None]
+    assert _one_col(spark, values, lambda c: unpacked_id(packed_id(c))) == values
+    packed = [bytes(v) for v in _one_col(spark, values, packed_id)]
+    assert len(set(packed)) == len(values)
+    assert len(packed[0]) == 16
