@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 
 from ordermart.sinks.working import written
 
-#: Sets of exceptions with no more keys than this are sent to every executor: a few hundred MB at most.
+#: Lookups with no more rows than this are sent to every executor: a few hundred MB at most.
 MOST_SENT = 2_000_000
 
 
+def sent_if_few(lookup: DataFrame) -> DataFrame:
+    """A lookup of a few columns, sent to the rows that are joined with it unless it has more than MOST_SENT rows.
+
+    The rows then need no shuffle, and a value that many of them share does
+    not gather them in one task.  Larger lookups are joined as Spark sees fit.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MOST_SENT else lookup
+
+
 def exceptions(keys: DataFrame, purpose: str) -> DataFrame:
     """The keys of the rows that break a rule, ready to be looked up from a table of any size.
 
-    They are few where the data is sound.  They are written, and counted there:
-    up to MOST_SENT are sent to the rows, so that the rows need no shuffle; more
-    are joined as Spark sees fit.
+    They are few where the data is sound.
     """
-    keys = written(keys, purpose)
-    return F.broadcast(keys) if keys.count() <= MOST_SENT else keys
+    return sent_if_few(written(keys, purpose))
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import flag_matches
+from ordermart.operators.joins import flag_matches, sent_if_few
 from ordermart.operators.keys import assign_surrogate_keys
 from ordermart.operators.merge import upsert_by_key
 from ordermart.sinks.working import written
@@ -80,6 +80,11 @@ def date_rows(orders: DataFrame) -> DataFrame:
     )
 
 
+def _purchase_dates(dims: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys of the purchase dates: a row per calendar day, so always small enough to send."""
+    return F.broadcast(dims["dim_date"].select(F.col("date_value").alias("_purchase_date"), "date_key"))
+
+
 def sale_lines(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the fact before the optional lookups of seller and locations.
 
@@ -98,21 +103,20 @@ def sale_lines(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFram
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
     )
     fact = items.join(order_side, "order_id", "inner")
-    fact = fact.join(dims["dim_product"].select("product_id", "product_key"), "product_id", "inner")
-    dates = dims["dim_date"].select(F.col("date_value").alias("_purchase_date"), "date_key")
-    return fact.join(dates, "_purchase_date", "inner")
+    fact = fact.join(sent_if_few(dims["dim_product"].select("product_id", "product_key")), "product_id", "inner")
+    return fact.join(_purchase_dates(dims), "_purchase_date", "inner")
 
 
 def fact_rows(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
     """Item-grain fact rows resolved against the dimensions; seller and location keys may be null.
 
-    Adaptive execution broadcasts the small dimensions and splits the hot
-    seller's and hot product's partitions.
+    The items are shuffled once, to their orders; products, sellers and
+    locations are sent to them while they are few enough.
     """
     fact = sale_lines(operational, dims)
-    sellers = dims["dim_seller"].select("seller_id", "seller_key", "seller_zip_code_prefix")
+    sellers = sent_if_few(dims["dim_seller"].select("seller_id", "seller_key", "seller_zip_code_prefix"))
     fact = fact.join(sellers, "seller_id", "left")
-    locations = dims["dim_location"].select("zip_code_prefix", "location_key")
+    locations = sent_if_few(dims["dim_location"].select("zip_code_prefix", "location_key"))
     customer_loc = locations.select(
         F.col("zip_code_prefix").alias("customer_zip_code_prefix"), F.col("location_key").alias("customer_location_key")
     )
@@ -140,12 +144,11 @@ def payment_rows(operational: Mapping[str, DataFrame], dims: Mapping[str, DataFr
     It shares the customer and date dimensions with the item-grain fact, so
     payments are analysed by both without multiplying item revenue.
     """
-    dates = dims["dim_date"].select(F.col("date_value").alias("_purchase_date"), "date_key")
     orders = (
         operational["orders"]
         .select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("_purchase_date"))
         .join(dims["dim_customer"].select("customer_id", "customer_key"), "customer_id")
-        .join(dates, "_purchase_date")
+        .join(_purchase_dates(dims), "_purchase_date")
     )
     return operational["payments"].join(orders, "order_id").select(
         "order_id", "payment_sequential", "customer_key", "date_key", "payment_type", "payment_installments", "payment_value"
