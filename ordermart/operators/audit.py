@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.text import packed_id
 from ordermart.operators.conform import PRIMARY_KEYS, overflow_flags, source_dataset
 
 NOT_NULL: dict[str, tuple[str, ...]] = {
@@ -90,8 +91,9 @@ def constraint_gate(
 
         key = list(PRIMARY_KEYS[table])
         null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
+        texts = {name for name, kind in df.dtypes if kind == "string"}
         repeated = (
-            df.where(~null_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+            df.where(~null_key).groupBy(*[packed_id(c) if c in texts else c for c in key]).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_repeated"))
         )
         nulls = df.agg(F.count_if(null_key).alias("_nulls"))
@@ -112,8 +114,9 @@ def constraint_gate(
             continue
         values = tables[child].where(F.col(column).isNotNull()).select(F.col(column).alias("_fk"))
         parents = parent_rows(parent, values.withColumnRenamed("_fk", parent_column)) if parent_rows else tables[parent]
-        keys = parents.select(F.col(parent_column).alias("_fk")).distinct()
-        missing = values.join(keys, "_fk", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+        keys = parents.select(packed_id(parent_column).alias("_key"))
+        rows_per_key = values.groupBy(packed_id("_fk").alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        missing = rows_per_key.join(keys, "_key", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
         parts.append(
             missing.select(F.lit(child).alias("table_name"), F.lit(f"foreign_key:{column}").alias("constraint_name"), "violations")
         )
