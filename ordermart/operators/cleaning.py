@@ -23,6 +23,7 @@ from ordermart.functions import (
     null_tokens_to_null,
 )
 from ordermart.functions.money import sum_any_order
+from ordermart.functions.text import packed_id
 from ordermart.specs import DELIVERY_COLUMNS
 
 ORDER_TIMESTAMPS: tuple[str, ...] = (
@@ -227,13 +228,8 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     nothing; an order without lines gets 0.0, and orders with a null id
     receive the lines with a null order id.  The items are pre-aggregated per order before the join.
     """
-    totals = (
-        line_total(items)
-        .groupBy("order_id")
-        .agg(sum_any_order("line_total").alias("_order_total"))
-        .withColumnRenamed("order_id", "_total_order_id")
-    )
-    joined = orders.join(totals, orders["order_id"].eqNullSafe(totals["_total_order_id"]), "left")
+    totals = line_total(items).groupBy(packed_id("order_id").alias("_total_order_id")).agg(sum_any_order("line_total").alias("_order_total"))
+    joined = orders.join(totals, packed_id(orders["order_id"]) == totals["_total_order_id"], "left")
     return joined.withColumn(
         "order_total", F.coalesce("_order_total", F.lit(0.0))
     ).drop("_order_total", "_total_order_id")
