@@ -50,7 +50,8 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_position"),
     )
     starts = with_meta.groupBy("source_file").agg(F.min("_position").alias("_start"))
-    numbered = with_meta.join(starts, "source_file")
+    # One row per file, which Spark cannot know: it would shuffle all records to join them.
+    numbered = with_meta.join(F.broadcast(starts), "source_file")
     return numbered.withColumn("source_line", (F.col("_position") - F.col("_start") + 1).cast("long")).select(
         *payload, "source_file", "source_line", "landed_at", MALFORMED
     )

@@ -39,3 +39,14 @@ def test_missing_files_and_columns_stop_a_run(spark, tmp_path):
     with pytest.raises(ContractError):
         csv_to_processed(spark, str(tmp_path), str(tmp_path / "run"))
     assert not (tmp_path / "run").exists()
+
+
+def test_records_are_not_shuffled_to_number_them(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("id\n1\n2\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for files that are large
+    try:
+        csv_scan(spark, str(tmp_path)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
