@@ -5,8 +5,9 @@ of its latitudes and of its longitudes, taken separately, and the first
 non-null city and state in delivery order, each chosen on its own.
 
 One zip prefix can hold a large share of all points, so nothing here gathers
-a zip's points into one task.  Medians are found by counting values in ever
-smaller cells, first values by min_by; both combine on the map side.
+the points of a large zip into one task.  Their medians are found by counting
+values in ever smaller cells, first values by min_by; both combine on the map
+side.
 """
 
 from __future__ import annotations
@@ -47,11 +48,38 @@ def complete_points(points: DataFrame) -> DataFrame:
 def exact_medians(points: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str], most: int = 1_000_000) -> DataFrame:
     """Exact median of each value column per group: the middle value, or the mean of the two middle values.
 
-    Null values and groups are left out.  Values are rounded to a cell and counted per
-    cell, which combines on the map side; the counts tell in which cell a middle
-    value lies, at which rank.  Only the values of those cells are looked at
-    again, in finer cells while any of them holds more than `most` values.  So no
-    group is gathered or sorted as a whole, however large it is.
+    Null values and groups are left out.  Groups of up to `most` rows are sorted, each
+    by one task.  The larger ones, of which there can only be few, are counted in cells
+    instead (see _counted_medians), so that no task gathers one of them.
+    """
+    points = points.where(_complete(points, group_cols) & F.coalesce(*value_cols).isNotNull())
+    sizes = points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    large = written(sizes.where(F.col("_n") > most).select(*group_cols), "large-groups")
+    if large.isEmpty():
+        return _sorted_medians(points, group_cols, value_cols)
+    large, by = F.broadcast(large), list(group_cols)
+    return _sorted_medians(points.join(large, by, "left_anti"), by, value_cols).unionByName(
+        _counted_medians(points.join(large, by, "left_semi"), by, value_cols, most)
+    )
+
+
+def _sorted_medians(points: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
+    """exact_medians by the rank of each value in its group; the points are shuffled once, for all columns."""
+    group = Window.partitionBy(*group_cols)
+    ranked = points.select(*group_cols, *value_cols)
+    for c in value_cols:
+        rank, n = F.row_number().over(group.orderBy(F.col(c).asc_nulls_last())), F.count(c).over(group)
+        ranked = ranked.withColumn(f"_middle_{c}", rank.isin(F.floor((n + 1) / 2), F.floor(n / 2) + 1))
+    return ranked.groupBy(*group_cols).agg(*[F.avg(F.when(F.col(f"_middle_{c}"), F.col(c))).alias(c) for c in value_cols])
+
+
+def _counted_medians(points: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str], most: int) -> DataFrame:
+    """exact_medians for groups of any size, in several passes.
+
+    Values are rounded to a cell and counted per cell, which combines on the map
+    side; the counts tell in which cell a middle value lies, at which rank.  Only the
+    values of those cells are looked at again, in finer cells while any of them holds
+    more than `most` values.
     """
     by = [*group_cols, "_column"]
     values = points.select(*group_cols, F.explode(F.create_map(*chain(*[(F.lit(c), F.col(c)) for c in value_cols]))).alias("_column", "_value"))

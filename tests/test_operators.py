@@ -81,6 +81,15 @@ def test_exact_median_with_a_hot_group_spread_over_partitions(spark):
         assert abs(got[z] - want[z]) < 1e-12
 
 
+def test_groups_of_moderate_size_are_shuffled_once_for_all_medians(spark, capsys):
+    df = spark.createDataFrame([(v % 3, float(v), -float(v)) for v in range(30)], "zip int, x double, y double")
+    medians = exact_medians(df, ["zip"], ["x", "y"])
+    assert {tuple(r) for r in medians.collect()} == {(0, 13.5, -13.5), (1, 14.5, -14.5), (2, 15.5, -15.5)}
+    capsys.readouterr()
+    exact_medians(df, ["zip"], ["x", "y"]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_first_non_null_chooses_city_and_state_on_their_own(spark):
     day = dt.datetime(2024, 3, 1)
     rows = [
