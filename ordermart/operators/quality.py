@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.text import packed_id, unpacked_id
 from ordermart.lazy import LazyMap
 from ordermart.operators.joins import exceptions, flag_matches
+from ordermart.operators.merge import latest_per_key
 from ordermart.specs import DATASETS
 
 MISSING_IDS = "missing_ids"
@@ -45,6 +46,9 @@ SELLER_INTEGRITY = "seller_integrity_violations"
 
 FLAG_PREFIX = "_dq_"
 
+#: Set per batch only: true for rows whose key some other row has too, in whatever batch.
+RECURS = "_key_recurs"
+
 
 def flag_name(rule: str) -> str:
     return FLAG_PREFIX + rule
@@ -67,13 +71,26 @@ def score_out_of_range(column: str, low: int = 1, high: int = 5) -> Column:
     return F.coalesce(~F.col(column).between(low, high), F.lit(True))
 
 
-def _with_duplicates(df: DataFrame, key: Sequence[str], batch: Sequence[str]) -> DataFrame:
-    """Flags every row whose (batch, key) occurs more than once; null equals null."""
-    group = [*batch, *key]
+def _repeated(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of the columns that more than one row has; null equals null."""
     texts = {name for name, kind in df.dtypes if kind == "string"}
-    counted = df.select(*[packed_id(c).alias(c) if c in texts else c for c in group]).groupBy(*group).count()
-    repeated = counted.where(F.col("count") > 1).select(*[unpacked_id(c).alias(c) if c in texts else c for c in group])
-    return flag_matches(df, exceptions(repeated, "repeated-keys"), [(c, c) for c in group], flag_name(DUPLICATES), null_safe=True)
+    counted = df.select(*[packed_id(c).alias(c) if c in texts else c for c in columns]).groupBy(*columns).count()
+    repeated = counted.where(F.col("count") > 1).select(*[unpacked_id(c).alias(c) if c in texts else c for c in columns])
+    return exceptions(repeated, "repeated-keys")
+
+
+def _with_duplicates(df: DataFrame, key: Sequence[str], batch: Sequence[str]) -> DataFrame:
+    """Flags every row whose (batch, key) occurs more than once; null equals null.
+
+    With a batch, RECURS is added as well: most keys occur once in all batches,
+    and only the rows of the others need to be compared within and between them.
+    """
+    pairs = [(c, c) for c in key]
+    if not batch:
+        return flag_matches(df, _repeated(df, key), pairs, flag_name(DUPLICATES), null_safe=True)
+    df = flag_matches(df, _repeated(df, key), pairs, RECURS, null_safe=True)
+    within = _repeated(df.where(RECURS), [*batch, *key])
+    return flag_matches(df, within, [*[(c, c) for c in batch], *pairs], flag_name(DUPLICATES), null_safe=True)
 
 
 def _valid_parent_keys(
@@ -95,22 +112,29 @@ def _valid_parent_keys(
     return keys
 
 
-def _flag_reference(child: DataFrame, fk: str, keys: DataFrame, flag: str, batch_col: str | None) -> DataFrame:
+def _flag_reference(
+    child: DataFrame, fk: str, keys: DataFrame, flag: str, batch_col: str | None, source: DataFrame | None = None
+) -> DataFrame:
     """Adds `flag`: true when the child's key is not carried by a valid parent (null and '' never match).
 
     Only keys are shuffled to find those without a parent, each once; the rows
     then look theirs up among these few.
+    source: the rows of child before they were flagged, which are cheaper to read.
     """
-    batch = [batch_col] if batch_col else []
     named = F.col(fk).isNotNull() & (F.col(fk) != "")
-    wanted = child.where(named).select(*batch, packed_id(fk).alias("_key")).distinct()
-    found = wanted["_key"] == keys["_key"]
-    if batch_col is not None:
-        found = found & (keys["_since"].isNull() | (keys["_since"] <= wanted[batch_col]))
-    missing = wanted.join(keys, found, "left_anti").select(*batch, unpacked_id("_key").alias(fk))
-    pairs = [(c, c) for c in [*batch, fk]]
-    flagged = flag_matches(child, exceptions(missing, "missing-parents"), pairs, flag, null_safe=bool(batch))
-    return flagged.withColumn(flag, F.col(flag) | ~named)
+    rows = (child if source is None else source).where(named)
+    if batch_col is None:
+        wanted = rows.select(packed_id(fk).alias("_key")).distinct()
+        missing = wanted.join(keys, "_key", "left_anti").select(unpacked_id("_key").alias(fk))
+        return flag_matches(child, exceptions(missing, "missing-parents"), [(fk, fk)], flag).withColumn(flag, F.col(flag) | ~named)
+    # A parent is missing from the batches before it became valid, or from all; one that was held before never is.
+    wanted = rows.groupBy(packed_id(fk).alias("_key")).agg(F.min(batch_col).alias("_first"))
+    late = F.col("_valid").isNull() | (F.col("_since") > F.col("_first"))
+    missing = wanted.join(keys.withColumn("_valid", F.lit(True)), "_key", "left").where(late)
+    missing = exceptions(missing.select(unpacked_id("_key").alias("_missing"), F.col("_since").alias("_missing_until")), "missing-parents")
+    flagged = child.join(missing, F.col(fk) == F.col("_missing"), "left")
+    absent = F.col("_missing").isNotNull() & (F.col("_missing_until").isNull() | (F.col("_missing_until") > F.col(batch_col)))
+    return flagged.withColumn(flag, absent | ~named).drop("_missing", "_missing_until")
 
 
 @dataclass
@@ -129,12 +153,18 @@ class ValidatedBundle:
 
     def verdicts(self, name: str) -> DataFrame:
         """The flagged rows with failed_rules and valid, without the flag columns."""
-        return self.flagged[name].drop(*self.flag_columns(name))
+        return self.flagged[name].drop(RECURS, *self.flag_columns(name))
 
     def valid(self, name: str) -> DataFrame:
         """Rows failing no rule, with the cleaned columns only."""
         return self.verdicts(name).where(F.col("valid")).drop("valid", "failed_rules")
 
+    def latest(self, name: str, order: Sequence[str]) -> DataFrame:
+        """Of the valid rows of all batches, the last one of each key in `order`; rows whose key no other has are not shuffled."""
+        valid = self.flagged[name].where("valid").drop("valid", "failed_rules", *self.flag_columns(name))
+        once, again = valid.where(~F.col(RECURS)).drop(RECURS), valid.where(RECURS).drop(RECURS)
+        return once.unionByName(latest_per_key(again, DATASETS[name].key, order))
+
     def invalid(self, name: str) -> DataFrame:
         """Rows failing at least one rule, with failed_rules in rule order."""
         return self.verdicts(name).where(~F.col("valid")).drop("valid")
@@ -174,8 +204,9 @@ def validate_bundle(
         df = _with_duplicates(df, spec.key, batch)
         return df.withColumns(extra) if extra else df
 
-    def keys(parent: str, key: str) -> DataFrame:
-        return _valid_parent_keys(out.flagged[parent], key, batch_col, held_keys.get(parent))
+    def refer(df: DataFrame, name: str, key: str, parent: str, flag: str) -> DataFrame:
+        keys = _valid_parent_keys(out.flagged[parent], key, batch_col, held_keys.get(parent))
+        return _flag_reference(df, key, keys, flag, batch_col, datasets[name])
 
     def settle(name: str, rules: list[str], build) -> None:
         if name in datasets:
@@ -196,7 +227,7 @@ def validate_bundle(
 
     def orders() -> DataFrame:
         df = base("orders", {flag_name(INVALID_DATES): F.col("order_purchase_timestamp").isNull()})
-        return _flag_reference(df, "customer_id", keys("customers", "customer_id"), flag_name(REFERENTIAL), batch_col)
+        return refer(df, "orders", "customer_id", "customers", flag_name(REFERENTIAL))
 
     settle("orders", [MISSING_IDS, DUPLICATES, INVALID_DATES, REFERENTIAL], orders)
 
@@ -204,13 +235,13 @@ def validate_bundle(
 
     def items() -> DataFrame:
         df = base("order_items", {flag_name(NEGATIVE_AMOUNTS): negative_or_missing(["price", "freight_value"])})
-        df = _flag_reference(df, "order_id", keys("orders", "order_id"), "_ri_order", batch_col)
-        df = _flag_reference(df, "product_id", keys("products", "product_id"), "_ri_product", batch_col)
+        df = refer(df, "order_items", "order_id", "orders", "_ri_order")
+        df = refer(df, "order_items", "product_id", "products", "_ri_product")
         df = df.withColumn(flag_name(REFERENTIAL), F.col("_ri_order") | F.col("_ri_product")).drop(
             "_ri_order", "_ri_product"
         )
         if check_sellers:
-            df = _flag_reference(df, "seller_id", keys("sellers", "seller_id"), flag_name(SELLER_INTEGRITY), batch_col)
+            df = refer(df, "order_items", "seller_id", "sellers", flag_name(SELLER_INTEGRITY))
         return df
 
     item_rules = [MISSING_IDS, DUPLICATES, NEGATIVE_AMOUNTS, REFERENTIAL] + ([SELLER_INTEGRITY] if check_sellers else [])
@@ -218,13 +249,13 @@ def validate_bundle(
 
     def payments() -> DataFrame:
         df = base("payments", {flag_name(NEGATIVE_AMOUNTS): negative_or_missing(["payment_value"])})
-        return _flag_reference(df, "order_id", keys("orders", "order_id"), flag_name(REFERENTIAL), batch_col)
+        return refer(df, "payments", "order_id", "orders", flag_name(REFERENTIAL))
 
     settle("payments", [MISSING_IDS, DUPLICATES, NEGATIVE_AMOUNTS, REFERENTIAL], payments)
 
     def reviews() -> DataFrame:
         df = base("reviews", {flag_name(INVALID_REVIEW_SCORES): score_out_of_range("review_score")})
-        return _flag_reference(df, "order_id", keys("orders", "order_id"), flag_name(REFERENTIAL), batch_col)
+        return refer(df, "reviews", "order_id", "orders", flag_name(REFERENTIAL))
 
     settle("reviews", [MISSING_IDS, DUPLICATES, INVALID_REVIEW_SCORES, REFERENTIAL], reviews)
     return out

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from ordermart.concurrent import together
 from ordermart.operators.conform import LOAD_ORDER, PRIMARY_KEYS, conform_table, source_dataset
-from ordermart.operators.merge import latest_per_key
 from ordermart.operators.quality import dataset_counts
-from ordermart.plans.processing import process_bundle, write_validated
+from ordermart.plans.processing import batch_totals, process_bundle, write_validated
 from ordermart.plans.warehouse import empty_table
 from ordermart.sinks.versions import PendingVersion, commit_record, read_committed
 from ordermart.sinks.working import temporary_copies, written
@@ -76,7 +75,8 @@ def apply_batches(
     held = {name: previous[name].select(key) for name, key in HELD_KEYS.items() if name in previous}
     pending = PendingVersion(spark, state_root, buckets)
     with temporary_copies(spark):
-        validated = process_bundle(batch_bundle, batch_col=BATCH, held_keys=held).validated
+        run = process_bundle(batch_bundle, batch_col=BATCH, held_keys=held)
+        validated = run.validated
         # The merge, the quarantine, the counts and the children all read one written copy.
         write_validated(validated)
 
@@ -84,8 +84,9 @@ def apply_batches(
             name = source_dataset(table)
             # A table without valid rows in these batches stays as it is.
             if name in validated.names() and not validated.valid(name).isEmpty():
-                latest = latest_per_key(validated.valid(name).drop(*DELIVERY_COLUMNS), DATASETS[name].key, [BATCH])
-                latest = written(latest, f"latest-{name}")
+                latest = validated.latest(name, [BATCH]).drop(*DELIVERY_COLUMNS)
+                # A merge into rows that are there already reads its batch several times.
+                latest = written(latest, f"latest-{name}") if table in previous else latest
                 pending.merge(table, conform_table(table, latest), PRIMARY_KEYS[table])
                 if name in CHILDREN:
                     pending.merge(LOADED.format(name), latest.select(*DATASETS[name].key, BATCH), DATASETS[name].key)
@@ -100,6 +101,8 @@ def apply_batches(
         def set_aside(name: str) -> None:
             quarantine, rejected = QUARANTINE.format(name), validated.invalid(name)
             if quarantine not in previous or not rejected.isEmpty():
+                if name == "orders":
+                    rejected = batch_totals(rejected, run.cleaned["order_items"], BATCH)
                 pending.append(quarantine, rejected.sortWithinPartitions(BATCH))
 
         together(

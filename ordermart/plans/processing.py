@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ordermart.concurrent import together
 from ordermart.functions.money import sum_any_order
 from ordermart.lazy import LazyMap
-from ordermart.operators.cleaning import clean_bundle, delivery_days, order_totals
+from ordermart.operators.cleaning import clean_bundle, delivery_days, line_total, order_totals
 from ordermart.operators.geolocation import any_point, curate_geolocation, drop_incomplete_points
+from ordermart.operators.joins import exceptions, null_safe_condition, null_safe_join
 from ordermart.operators.quality import (
     ValidatedBundle,
     dataset_counts,
@@ -90,7 +91,10 @@ def process_bundle(
 
 
 def prepare_batches(cleaned: Mapping[str, DataFrame], batch_col: str) -> dict[str, DataFrame]:
-    """prepare_datasets where every derived value is computed within one delivery batch."""
+    """prepare_datasets where every derived value is computed within one delivery batch.
+
+    Order totals are added to the orders that are set aside (see batch_totals).
+    """
     prepared = dict(cleaned)
     prepared.pop("geolocation", None)
     if "geolocation" in cleaned:
@@ -113,24 +117,22 @@ def prepare_batches(cleaned: Mapping[str, DataFrame], batch_col: str) -> dict[st
     else:
         products = products.withColumn("product_category_name_english", F.lit(None).cast("string"))
     prepared["products"] = products
-    items = cleaned["order_items"].withColumn("line_total", F.col("price") + F.col("freight_value"))
-    totals = items.groupBy(batch_col, "order_id").agg(
-        sum_any_order("line_total").alias("_order_total")
-    ).select(F.col(batch_col).alias("_total_batch"), F.col("order_id").alias("_total_order_id"), "_order_total")
-    orders = cleaned["orders"]
-    orders = orders.join(
-        totals,
-        (orders[batch_col] == totals["_total_batch"]) & orders["order_id"].eqNullSafe(totals["_total_order_id"]),
-        "left",
-    )
-    prepared["orders"] = delivery_days(
-        orders.withColumn("order_total", F.coalesce("_order_total", F.lit(0.0))).drop(
-            "_order_total", "_total_batch", "_total_order_id"
-        )
-    )
+    prepared["orders"] = delivery_days(cleaned["orders"])
     return prepared
 
 
+def batch_totals(orders: DataFrame, items: DataFrame, batch_col: str) -> DataFrame:
+    """order_totals of a few orders, over the item rows that landed in the same batch as the order."""
+    key = [batch_col, "order_id"]
+    wanted = exceptions(orders.select(*key).distinct(), "totalled-orders")
+    totals = line_total(null_safe_join(items, wanted, key, "left_semi")).groupBy(*key).agg(sum_any_order("line_total").alias("_total"))
+    totals = totals.select(F.col(batch_col).alias("_total_batch"), F.col("order_id").alias("_total_order_id"), "_total")
+    same = null_safe_condition(orders, totals, [(batch_col, "_total_batch"), ("order_id", "_total_order_id")])
+    total = F.coalesce("_total", F.lit(0.0)).alias("order_total")
+    at = orders.columns.index("delivery_days")
+    return orders.join(totals, same, "left").select(*orders.columns[:at], total, *orders.columns[at:])
+
+
 # Datasets that do not refer to each other are validated together, after those that they refer to.
 STAGES = (("customers", "products", "sellers", "category_translation", "geolocation"), ("orders",), ("order_items", "payments", "reviews"))
 
@@ -148,7 +150,7 @@ def processed_columns(run: ProcessedRun, name: str) -> DataFrame:
     Orders get their total, the sum over every received item row, before validation.
     """
     rows = run.validated.valid(name).drop("source_file", "source_line", "landed_at")
-    if name != "orders" or "order_total" in rows.columns:
+    if name != "orders":
         return rows
     columns = [*(c for c in rows.columns if c != "delivery_days"), "order_total", "delivery_days"]
     return order_totals(rows, run.cleaned["order_items"]).select(columns)

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.functions.text import packed_id, unpacked_id
 from ordermart.operators.joins import null_safe_condition, null_safe_join
 from ordermart.sinks.fs import exists, list_names, read_text, write_text
 from ordermart.sinks.working import COMPRESSION
@@ -195,7 +196,10 @@ class PendingVersion:
     def _write_buckets(self, name: str, rows: DataFrame) -> dict[str, list[int]]:
         """Write rows, each bucket into a folder of its own by one task, and return the folder with its buckets."""
         path = f"{self.folder}/{name}"
-        rows.repartition(BUCKET).write.partitionBy(BUCKET).option("compression", COMPRESSION).parquet(path)
+        # Ids take half the room while they are shuffled.
+        ids = [c for c, kind in rows.dtypes if kind == "string" and c.endswith("_id")]
+        dealt = rows.withColumns({c: packed_id(c) for c in ids}).repartition(BUCKET).withColumns({c: unpacked_id(c) for c in ids})
+        dealt.write.partitionBy(BUCKET).option("compression", COMPRESSION).parquet(path)
         prefix = f"{BUCKET}="
         numbers = [int(n[len(prefix) :]) for n in list_names(self.spark, path) if n.startswith(prefix)]
         return {path: sorted(numbers)} if numbers else {}

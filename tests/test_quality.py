@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from ordermart.operators import joins
-from ordermart.operators.quality import _flag_reference, _valid_parent_keys, _with_duplicates
+from ordermart.operators.quality import _flag_reference, _valid_parent_keys, _with_duplicates, validate_bundle
 
 
 @pytest.fixture
@@ -40,3 +40,17 @@ def test_a_parent_counts_from_the_batch_it_became_valid_in(spark):
     child = spark.createDataFrame([(1, "a", day[0]), (2, "a", day[1]), (3, "a", day[3]), (4, "b", day[3]), (5, "h", day[0]), (6, None, day[0])], "n int, fk string, day date")
     flagged = _flag_reference(child, "fk", _valid_parent_keys(parents, "id", "day", held), "orphan", "day")
     assert {r["n"]: r["orphan"] for r in flagged.collect()} == {1: True, 2: False, 3: False, 4: True, 5: False, 6: True}
+
+
+def test_only_rows_whose_key_recurs_are_shuffled_to_find_the_latest(spark, no_small_tables, capsys):
+    day = [dt.date(2024, 1, d) for d in range(1, 4)]
+    rows = [("a", "A", day[0]), ("a", "B", day[2]), ("b", "C", day[1]), ("b", "D", day[2]), ("b", "E", day[2]), ("c", "F", day[0]), (None, "G", day[0])]
+    names = spark.createDataFrame(rows, "product_category_name string, product_category_name_english string, day date")
+    validated = validate_bundle({"category_translation": names, "order_items": names}, "day")
+    # The two rows of b on the last day are duplicates, so the earlier one stays.
+    latest = validated.latest("category_translation", ["day"])
+    assert {r[0]: r[1] for r in latest.collect()} == {"a": "B", "b": "C", "c": "F"}
+    assert latest.columns == names.columns
+    latest.explain()
+    single = capsys.readouterr().out.split("Union")[1].split("SortAggregate")[0]
+    assert "Exchange hashpartitioning" not in single
