@@ -23,7 +23,7 @@ from ordermart.functions import (
     null_tokens_to_null,
 )
 from ordermart.functions.money import sum_any_order
-from ordermart.functions.text import packed_id
+from ordermart.functions.text import packed_id, unpacked_id
 from ordermart.specs import DELIVERY_COLUMNS
 
 ORDER_TIMESTAMPS: tuple[str, ...] = (
@@ -229,7 +229,10 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     receive the lines with a null order id.  The items are pre-aggregated per order before the join.
     """
     totals = line_total(items).groupBy(packed_id("order_id").alias("_total_order_id")).agg(sum_any_order("line_total").alias("_order_total"))
-    joined = orders.join(totals, packed_id(orders["order_id"]) == totals["_total_order_id"], "left")
-    return joined.withColumn(
-        "order_total", F.coalesce("_order_total", F.lit(0.0))
+    # Whole orders are shuffled here, so their ids are packed for the way.
+    ids = [c for c in ("order_id", "customer_id") if c in orders.columns]
+    packed = orders.withColumns({c: packed_id(c) for c in ids})
+    joined = packed.join(totals, packed["order_id"] == totals["_total_order_id"], "left")
+    return joined.withColumns(
+        {c: unpacked_id(c) for c in ids} | {"order_total": F.coalesce("_order_total", F.lit(0.0))}
     ).drop("_order_total", "_total_order_id")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -134,14 +134,27 @@ def batch_totals(orders: DataFrame, items: DataFrame, batch_col: str) -> DataFra
 
 
 # Datasets that do not refer to each other are validated together, after those that they refer to.
-STAGES = (("customers", "products", "sellers", "category_translation", "geolocation"), ("orders",), ("order_items", "payments", "reviews"))
+STAGES = (("customers", "products", "sellers", "category_translation"), ("orders",), ("order_items", "payments", "reviews"))
+
+
+def validate_together(validated: ValidatedBundle, names: Collection[str]) -> None:
+    """Validate the named datasets now, as many at once as their references allow; names must hold their parents too."""
+
+    def validate(stage: Collection[str]) -> None:
+        together({name: partial(validated.flagged.__getitem__, name) for name in stage if name in names and name in validated.flagged})
+
+    def in_stages() -> None:
+        for stage in STAGES:
+            validate(stage)
+
+    # Nothing refers to the locations, whose curation takes long.
+    together({"geolocation": partial(validate, ["geolocation"]), "others": in_stages})
 
 
 def write_validated(validated: ValidatedBundle) -> None:
     """Write a working copy of every validated dataset, which all later uses read."""
     validated.flagged.transform(lambda name, df: written(df, f"validated-{name}"))
-    for stage in STAGES:
-        together({name: partial(validated.flagged.__getitem__, name) for name in stage if name in validated.flagged})
+    validate_together(validated, validated.names())
 
 
 def processed_columns(run: ProcessedRun, name: str) -> DataFrame:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 
+from ordermart.lazy import LazyMap
 from ordermart.operators import joins
-from ordermart.operators.quality import _flag_reference, _valid_parent_keys, _with_duplicates, validate_bundle
+from ordermart.operators.cleaning import order_totals
+from ordermart.operators.quality import ValidatedBundle, _flag_reference, _valid_parent_keys, _with_duplicates, validate_bundle
+from ordermart.plans.processing import validate_together
 
 
 @pytest.fixture
@@ -54,3 +58,20 @@ def test_only_rows_whose_key_recurs_are_shuffled_to_find_the_latest(spark, no_sm
     latest.explain()
     single = capsys.readouterr().out.split("Union")[1].split("SortAggregate")[0]
     assert "Exchange hashpartitioning" not in single
+
+
+def test_locations_do_not_hold_up_the_orders():
+    settled = threading.Event()
+    flagged = LazyMap({"geolocation": lambda: settled.wait(20), "orders": settled.set})
+    validate_together(ValidatedBundle(flagged), ["geolocation", "orders"])
+    assert flagged["geolocation"]
+
+
+def test_orders_are_shuffled_to_their_totals_with_packed_ids(spark, no_small_tables, capsys):
+    ids = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "", None, "é"]
+    orders = spark.createDataFrame([(i, i, n) for n, i in enumerate(ids)], "order_id string, customer_id string, n int")
+    items = spark.createDataFrame([(i, 1.0, float(n)) for n, i in enumerate(ids)], "order_id string, price double, freight_value double")
+    totals = order_totals(orders, items)
+    assert sorted((tuple(r) for r in totals.collect()), key=lambda r: r[2]) == [(i, i, n, n + 1.0) for n, i in enumerate(ids)]
+    totals.explain()
+    assert "unhex(customer_id" in capsys.readouterr().out
