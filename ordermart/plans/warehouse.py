@@ -41,7 +41,7 @@ from ordermart.operators.star import (
     refresh_dimension,
     sale_lines,
 )
-from ordermart.plans.processing import ProcessedRun, process_bundle
+from ordermart.plans.processing import ProcessedRun, process_bundle, validate_together
 from ordermart.sinks.versions import PendingVersion, changed_since, commit_record, committed_version, read_committed
 from ordermart.sinks.working import temporary_copies, written
 from ordermart.sources.landing import read_landing
@@ -102,7 +102,13 @@ def build_warehouse(spark: SparkSession, landing_root: str) -> Warehouse:
         star.define(spec.table, lambda s=spec: refresh_dimension(operational[s.source], None, s))
     star.define("dim_date", lambda: date_rows(operational["orders"]))
     star.define("sale_lines", lambda: sale_lines(operational, star))
-    star.define("fact_order_item", lambda: written(fact_rows(operational, star), "fact"))
+
+    def fact() -> DataFrame:
+        validate_together(validated, [*(source_dataset(s.source) for s in DIMENSIONS), "orders", "order_items"])
+        together({spec.table: partial(star.__getitem__, spec.table) for spec in DIMENSIONS})
+        return written(fact_rows(operational, star), "fact")
+
+    star.define("fact_order_item", fact)
     star.define("fact_payment", lambda: payment_rows(operational, star))
     return Warehouse(run, operational, star)
 
