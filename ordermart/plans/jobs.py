@@ -26,7 +26,8 @@ from ordermart.operators.merge import upsert_by_key as merge_by_key
 from ordermart.operators.star import DIMENSIONS, refresh_dimension
 from ordermart.operators.translation import translate_categories as translate
 from ordermart.plans import warehouse as wh
-from ordermart.plans.processing import process_bundle, raw_to_processed as write_run
+from ordermart.plans.processing import process_bundle, validate_together
+from ordermart.plans.processing import raw_to_processed as write_run
 from ordermart.session import new_folder
 from ordermart.sinks.processed import table_path
 from ordermart.sinks.working import written
@@ -434,6 +435,7 @@ def reconcile_revenue(spark: SparkSession, root: str) -> DataFrame:
 def constraint_gate(spark: SparkSession, root: str) -> DataFrame:
     """Constraint violations of the operational state merged from one run over the whole input."""
     w = _warehouse(spark, root)
+    validate_together(w.run.validated, w.run.validated.names())
     incoming = {name: w.run.validated.valid(name) for name in w.run.validated.names()}
     return audit_constraints(w.operational, incoming)
 
