@@ -47,9 +47,12 @@ def trimmed_match(c: Column | str, pattern: str, ending: str = "") -> Column:
     """The part of a field that matches the pattern, where nothing but white space and the ending is around it, else ''.
 
     For fields whose pattern excludes the null tokens: one pass over the text,
-    where normalising first and testing afterwards would take several.
+    where normalising first and testing afterwards would take several.  Most
+    fields are the bare pattern, which is faster to test than to extract.
     """
-    return F.regexp_extract(_col(c).cast("string"), f"^[{WHITESPACE}]*({pattern}){ending}[{WHITESPACE}]*$", 1)
+    c = _col(c).cast("string")
+    extracted = F.regexp_extract(c, f"^[{WHITESPACE}]*({pattern}){ending}[{WHITESPACE}]*$", 1)
+    return F.when(c.rlike(rf"^(?:{pattern})\z"), c).otherwise(extracted)
 
 
 # Longer than a packed id, so that no other text can be taken for one.
