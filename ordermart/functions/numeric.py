@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermart.functions.text import trimmed_match
+from ordermart.functions.text import WHITESPACE, _col, trimmed_match
 
 # A plain decimal number: optional sign, digits with an optional fractional
 # part (a leading or trailing point is allowed), optional exponent.
@@ -26,14 +26,20 @@ def coerce_numeric(c: Column | str) -> Column:
 
 
 def _other_whole_number(c: Column | str) -> Column:
-    """The integer written with an exponent or without digits before the point, if its value is whole."""
-    text = trimmed_match(c, PLAIN_DECIMAL)
-    digits = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9.]*)", 1), r"\.", "")
-    significant = F.rtrim(digits, F.lit("0"))
-    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1)) - (F.length(digits) - F.length(significant))
-    exponent = F.when(text.contains("e") | text.contains("E"), F.regexp_extract(text, r"[eE](.*)$", 1).try_cast("int")).otherwise(0)
+    """The integer written with an exponent or without digits before the point, if its value is whole.
+
+    Each part is taken from the field itself: few fields get here, but the
+    expression is part of the code generated for every integer column, and the
+    JVM only interprets methods that grow too long.
+    """
+    c = _col(c).cast("string")
+    zero = F.regexp_extract(c, rf"^[{WHITESPACE}]*[+-]?(0+\.?0*|\.0+)(?:[eE][+-]?[0-9]+)?[{WHITESPACE}]*$", 1) != ""
+    decimals = F.length(F.regexp_extract(c, r"\.([0-9]*[1-9])", 1))
+    zeros = F.length(F.regexp_extract(c, r"^[^0-9.]*[0-9]*?[1-9](0*)(?:\.0*)?(?:[^0-9.]|$)", 1))
+    exponent = F.regexp_extract(F.concat(c, F.lit("e0")), r"[eE]([+-]?[0-9]+)", 1).try_cast("int")
+    text = F.regexp_extract(c, rf"^[{WHITESPACE}]*({PLAIN_DECIMAL})[{WHITESPACE}]*$", 1)
     whole = text.try_cast("decimal(38,0)").try_cast("long")
-    return F.when((significant == "") & (text != ""), F.lit(0).cast("long")).when(decimals <= exponent, whole)
+    return F.when(zero, F.lit(0).cast("long")).when(decimals - zeros <= exponent, whole)
 
 
 def coerce_integer(c: Column | str) -> Column:

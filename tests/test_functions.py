@@ -104,3 +104,16 @@ def test_packed_ids_differ_where_texts_do(spark):
     packed = [bytes(v) for v in _one_col(spark, values, packed_id)]
     assert len(set(packed)) == len(values)
     assert len(packed[0]) == 16
+
+
+def test_integer_columns_stay_short_enough_to_be_compiled(spark):
+    # HotSpot interprets methods of 8000 bytes and more, which takes several times as long.
+    raw = spark.createDataFrame([("1", "2", "3")], "a string, b string, c string").repartition(1)
+    parsed = raw.select(*[coerce_integer(c).alias(c) for c in raw.columns])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stages = parsed._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sizes and max(sizes) < 8000, sizes
